@@ -25,17 +25,20 @@ def calendar_reindex(df: DataFrame, keys=("plant_id",), date_col: str = "obs_dat
 def time_interpolate(df: DataFrame, cols, keys=("plant_id",), date_col: str = "obs_date") -> DataFrame:
     """Linear interpolation in elapsed days between the surrounding measured values.
 
-    The previous and next measured value and day come from ``last``/``first`` with
-    ``ignorenulls`` over ascending frames; days before the first or after the last
+    The previous and next measured value and day come from ``last`` with ``ignorenulls``
+    over running frames in ascending and descending day order; days before the first or after the last
     measurement keep the nearest value.
     """
     before = Window.partitionBy(*keys).orderBy(date_col).rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy(*keys).orderBy(date_col).rowsBetween(0, Window.unboundedFollowing)
+    # The next measured value is a running frame over the reversed order: Spark evaluates
+    # running frames in one pass, whereas an unbounded-following frame is quadratic.
+    after = Window.partitionBy(*keys).orderBy(F.col(date_col).desc()).rowsBetween(
+        Window.unboundedPreceding, 0)
     out = {}
     for c in cols:
         d = F.when(F.col(c).isNotNull(), F.col(date_col))
         v0, d0 = F.last(c, True).over(before), F.last(d, True).over(before)
-        v1, d1 = F.first(c, True).over(after), F.first(d, True).over(after)
+        v1, d1 = F.last(c, True).over(after), F.last(d, True).over(after)
         span = F.datediff(d1, d0)
         frac = F.try_divide(F.datediff(F.col(date_col), d0).cast("double"), span)
         interp = F.when(F.col(c).isNotNull(), F.col(c)).when(

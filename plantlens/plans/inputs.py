@@ -22,3 +22,45 @@ def latest_rows(spark: SparkSession, base: str) -> DataFrame:
 def clean_daily(spark: SparkSession, base: str, profile: CleaningProfile = CANONICAL) -> DataFrame:
     """The cleaned daily frame of every plant (13 measures and the annual harmonics)."""
     return clean_measurements(latest_rows(spark, base), load_bounds(spark, base), profile)
+
+
+def main_split(spark: SparkSession, base: str, name: str = "main"):
+    """The split of ``split_plan`` with the given name."""
+    from plantlens.sources.tables import load_splits
+    for s in load_splits(spark, base):
+        if s.name == name:
+            return s
+    raise ValueError(f"split_plan has no split named {name!r}")
+
+
+def nowcast(spark: SparkSession, base: str) -> DataFrame:
+    """The same-day nitrogen frame of every plant."""
+    from plantlens.operators.frames import nowcast_frame
+    return nowcast_frame(clean_daily(spark, base))
+
+
+def exceedance(spark: SparkSession, base: str) -> DataFrame:
+    """The same-day breach frame of every plant."""
+    from plantlens.operators.frames import exceedance_frame
+    bounds = load_bounds(spark, base)
+    return exceedance_frame(clean_daily(spark, base), breach_limit(bounds))
+
+
+def breach_limit(bounds, measure: str = "n_out") -> float:
+    """Discharge limit of ``measure`` from ``parameter_limits``."""
+    v = bounds.breach_of(measure)
+    if v is None:
+        raise ValueError(f"parameter_limits gives no breach limit for {measure}")
+    return v
+
+
+def scaled_nowcast(spark: SparkSession, base: str, split: str = "main") -> DataFrame:
+    """Nowcast rows with their role under ``split``, influents z-scored with training
+    statistics (embargo and unused rows kept, for the caller to filter)."""
+    from plantlens.operators.splits import standardize_by_train, with_role
+    from plantlens.settings import INFLUENTS
+    from pyspark.sql import functions as F
+    framed = with_role(nowcast(spark, base), main_split(spark, base, split))
+    z = standardize_by_train(framed, INFLUENTS)
+    return z.select(*[F.col(f"z_{c}").alias(c) if c in INFLUENTS else F.col(c)
+                      for c in framed.columns])

@@ -9,6 +9,8 @@ import pandas as pd
 
 
 def _norm(s: pd.Series) -> pd.Series:
+    if s.dtype.kind == "b" or str(s.dtype) == "boolean":
+        s = s.astype(object).where(s.notna(), None)
     if s.dtype == object and s.map(lambda v: isinstance(v, (dt.date, dt.datetime))).any():
         s = pd.to_datetime(s)
     if s.dtype.kind in "mM":

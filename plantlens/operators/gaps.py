@@ -49,11 +49,25 @@ def time_interpolate(df: DataFrame, cols, keys=("plant_id",), date_col: str = "o
 
 def gap_fill(df: DataFrame, cols, window: int = 50, keys=("plant_id",), date_col: str = "obs_date") -> DataFrame:
     """Daily series where a gap day takes the trailing ``window``-day mean of the
-    interpolated series (current day included); measured days keep their values."""
+    interpolated series (current day included); measured days keep their values.
+
+    The trailing mean is a difference of running sums and counts ``window`` rows apart
+    (one row per calendar day), which Spark evaluates in a single pass instead of
+    re-aggregating every frame.
+    """
     daily = calendar_reindex(df.select(*keys, date_col, *cols), keys, date_col)
     interp = time_interpolate(daily.withColumns({f"_i_{c}": F.col(c) for c in cols}),
                               [f"_i_{c}" for c in cols], keys, date_col)
-    trail = Window.partitionBy(*keys).orderBy(date_col).rowsBetween(-(window - 1), 0)
-    filled = {c: F.when(F.col("is_measured"), F.col(c)).otherwise(F.avg(f"_i_{c}").over(trail))
-              for c in cols}
+    w = Window.partitionBy(*keys).orderBy(date_col)
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    sums = {}
+    for c in cols:
+        sums[f"_s_{c}"] = F.sum(f"_i_{c}").over(running)
+        sums[f"_n_{c}"] = F.count(f"_i_{c}").over(running)
+    interp = interp.withColumns(sums)
+    filled = {}
+    for c in cols:
+        s = F.col(f"_s_{c}") - F.coalesce(F.lag(f"_s_{c}", window).over(w), F.lit(0.0))
+        n = F.col(f"_n_{c}") - F.coalesce(F.lag(f"_n_{c}", window).over(w), F.lit(0))
+        filled[c] = F.when(F.col("is_measured"), F.col(c)).otherwise(F.try_divide(s, n))
     return interp.withColumns(filled).select(*keys, date_col, "is_measured", *cols)

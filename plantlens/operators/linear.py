@@ -123,3 +123,24 @@ def top_features(shares: DataFrame, k: int = 5, keys=("plant_id",)) -> DataFrame
     w = Window.partitionBy(*keys).orderBy(F.col("share_pct").desc_nulls_last(), F.col("feature"))
     r = shares.withColumn("rank", F.row_number().over(w).cast("int"))
     return r.where(F.col("rank") <= k).select(*keys, "rank", "feature", "share_pct")
+
+
+def fit_predict(df: DataFrame, features, group_keys, min_train: int | None = None,
+                min_test: int = 1, ridge: float = 0.0, role: str = "role") -> DataFrame:
+    """Fits one model per group on its ``train`` rows and scores its ``test`` rows.
+
+    Groups with fewer than ``min_train`` train rows (default: one more than the number
+    of features) or fewer than ``min_test`` test rows get no predictions.  Rescaling a
+    feature does not change least-squares predictions with an intercept, and the
+    minimum-norm choice only concerns exactly collinear directions, so features are
+    used as they are.
+    """
+    keys = list(group_keys)
+    train = df.where(F.col(role) == "train")
+    models = solve_models(centered_moments(train, features, "label", keys), features, ridge,
+                          min_train, keys=keys)
+    test = df.where(F.col(role) == "test")
+    if min_test > 1:
+        n_test = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+        test = test.withColumn("_n", n_test).where(F.col("_n") >= min_test).drop("_n")
+    return predict(test, wide_coefficients(models, features, keys), features, keys)

@@ -123,8 +123,11 @@ def onset_columns(lags: int = DENSE_LAGS):
 
 def onset_frame(clean: DataFrame, horizon: int = 5, limit: float = BREACH_LIMIT_N,
                 target: str = TARGET, paired: str = PAIRED, lags: int = DENSE_LAGS,
-                keys=("plant_id",)) -> DataFrame:
-    """Early-warning frame: breach ``horizon`` rows ahead (0 = same day) with history."""
+                keys=("plant_id",), keep_value: bool = False) -> DataFrame:
+    """Early-warning frame: breach ``horizon`` rows ahead (0 = same day) with history.
+
+    ``keep_value`` adds ``value_ahead``, the target value the label is taken from.
+    """
     w = by_day(keys)
     ks = range(1, lags + 1)
     cols = {**lag_columns(target, ks, "y_lag", w), **lag_columns(paired, ks, "x_lag", w)}
@@ -143,9 +146,10 @@ def onset_frame(clean: DataFrame, horizon: int = 5, limit: float = BREACH_LIMIT_
     })
     feats = onset_columns(lags)
     required = [c for c in feats if c != "removal_lag1"] + ["_ahead"]
+    extra = [F.col("_ahead").alias("value_ahead")] if keep_value else []
     return framed.dropna(subset=required).select(
         *keys, "obs_date", *feats, breach("_ahead", limit).alias("label"),
-        (F.col("y_lag1") <= F.lit(float(limit))).alias("prev_compliant"))
+        (F.col("y_lag1") <= F.lit(float(limit))).alias("prev_compliant"), *extra)
 
 
 def sparse_lag_frame(clean: DataFrame, lags=SPARSE_LAGS, limit: float | None = BREACH_LIMIT_N,

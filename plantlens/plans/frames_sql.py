@@ -208,3 +208,39 @@ select plant_id, threshold, alarms, case when n_pos > 0 then tp / n_pos else 0.0
   case when alarms > 0 then tp / alarms end as precision, 100.0 * alarms / n as alarms_per_100
 from a
 """
+
+# Same-day onset rows of the main test period with the stand-in alarm score.
+ONSET_CTE = CLEAN_CTE + f""", lagged as (
+  select plant_id, obs_date, n_out, {_YL}, {_XL} from clean
+), o as (
+  select *, ({' + '.join(f'cast(y_lag{k} > 15 as double)' for k in range(1, 11))}) / 10.0 as breach_rate
+  from lagged where y_lag10 is not null and x_lag10 is not null
+), scored as (
+  select plant_id, obs_date, n_out, cast(n_out > 15 as integer) as label, y_lag1 <= 15 as prev_compliant,
+         breach_rate + y_lag1 / 100.0 as score, y_lag1 - 15 as closeness
+  from o where {_role('main')} = 'test'
+)
+"""
+
+ONSET_REPORT_SQL = ONSET_CTE + """, r as (select * from scored where prev_compliant),
+auc as (
+  select p.plant_id,
+    avg(case when p.score > n.score then 1.0 when p.score = n.score then 0.5 else 0.0 end) as auc_score,
+    avg(case when p.closeness > n.closeness then 1.0 when p.closeness = n.closeness then 0.5 else 0.0 end)
+      as auc_closeness
+  from r p join r n on p.plant_id = n.plant_id and p.label = 1 and n.label = 0 group by p.plant_id
+)
+select plant_id, count(*) as n, count(*) filter (where label = 1) as n_onsets, any_value(auc_score) as auc_score,
+  any_value(auc_closeness) as auc_closeness, count(*) filter (where label = 1 and score >= 0.35) as caught,
+  max(score) filter (where label = 1) as top_onset_score
+from r join auc using (plant_id) group by plant_id
+"""
+
+EXEMPLAR_DAYS_SQL = ONSET_CTE + """, s as (
+  select *, case when label = 0 then 'compliant' when prev_compliant then 'onset' else 'ongoing' end as state
+  from scored
+)
+select plant_id, state, obs_date, score, n_out from (
+  select *, row_number() over (partition by plant_id, state order by score desc, obs_date) as r
+  from s where state in ('onset', 'ongoing')) where r = 1
+"""

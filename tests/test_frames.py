@@ -53,3 +53,12 @@ def test_frame_lengths_follow_lags(spark):
     assert exceedance_frame(clean).count() == 20
     assert onset_frame(clean, 5).count() == 25
     assert horizon_frame(clean, [5]).count() == 26
+
+
+@pytest.mark.parametrize("job, query, keys", [
+    ("onset_report", sql.ONSET_REPORT_SQL, ["plant_id"]),
+    ("exemplar_days", sql.EXEMPLAR_DAYS_SQL, ["plant_id", "state"]),
+])
+def test_early_warning_matches_reference(spark, duck, base, job, query, keys):
+    from plantlens.plans import early_warning
+    assert_matches(getattr(early_warning, job)(spark, base), duck, query, keys)

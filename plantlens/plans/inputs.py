@@ -19,11 +19,48 @@ def latest_rows(spark: SparkSession, base: str) -> DataFrame:
     return latest_loads(lab_rows(spark, base))
 
 
-def clean_daily(spark: SparkSession, base: str, profile: CleaningProfile = CANONICAL) -> DataFrame:
-    """The cleaned daily frame of every plant (13 measures and the annual harmonics)."""
+_MATERIALIZED: dict = {}
+
+
+def _input_stamp(spark: SparkSession, base: str, names) -> tuple:
+    """Modification times and sizes of the input tables, read through Hadoop's file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stamp = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        summary = fs.getContentSummary(path)
+        stamp.append((name, fs.getFileStatus(path).getModificationTime(), summary.getLength(),
+                      summary.getFileCount()))
+    return tuple(stamp)
+
+
+def compute_clean_daily(spark: SparkSession, base: str, profile: CleaningProfile = CANONICAL) -> DataFrame:
+    """The cleaned daily frame computed from the raw table."""
     return clean_measurements(latest_rows(spark, base), load_bounds(spark, base), profile)
 
 
+def clean_daily(spark: SparkSession, base: str, profile: CleaningProfile = CANONICAL) -> DataFrame:
+    """The cleaned daily frame of every plant (13 measures and the annual harmonics).
+
+    The frame is written once per session and version of the input tables under the
+    checkpoint folder and read back by every later job, so the raw table is shuffled
+    once rather than by each job; the written table also cuts the lineage that a lost
+    executor would otherwise replay.
+    """
+    from plantlens.sources.sinks import workspace_path, write_table
+    key = (spark.sparkContext.applicationId, base, profile,
+           _input_stamp(spark, base, ("lab_rows", "parameter_limits")))
+    path = _MATERIALIZED.get(key)
+    if path is None:
+        frame = compute_clean_daily(spark, base, profile)
+        path = workspace_path(spark, f"clean_daily_{profile.name}")
+        write_table(frame, path)
+        _MATERIALIZED[key] = path
+    return spark.read.parquet(path)
+
+
 def main_split(spark: SparkSession, base: str, name: str = "main"):
     """The split of ``split_plan`` with the given name."""
     from plantlens.sources.tables import load_splits

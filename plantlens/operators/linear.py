@@ -19,32 +19,52 @@ from pyspark.sql import types as T
 INTERCEPT = "intercept"
 
 
-def _pairs(p: int):
-    return [(i, j) for i in range(p) for j in range(i, p)]
-
-
 def centered_moments(df: DataFrame, features, label: str = "label", keys=("plant_id",)) -> DataFrame:
-    """Per group: n, means, the upper triangle of the centered Gram matrix and the
-    centered feature-label products, as array columns."""
-    g = Window.partitionBy(*keys)
+    """Per group: n, the means of features and label, and the upper triangle (row by
+    row) of the centered cross-product matrix of features and label, as arrays.
+
+    The group means come from a small native aggregate joined back to the rows.  Sums
+    of products of the centered values are additive over any split of a group's rows,
+    so each task multiplies its rows in one matrix product per group (numpy), and Spark
+    adds the partial matrices entry by entry.  No group is ever gathered in one task.
+    """
+    keys = list(keys)
     cols = list(features) + [label]
-    centered = df.select(*keys, *[(F.col(c) - F.avg(c).over(g)).alias(f"_c{i}") for i, c in enumerate(cols)],
-                         *[F.avg(c).over(g).alias(f"_m{i}") for i, c in enumerate(cols)])
-    p = len(features)
-    gram = [F.sum(F.col(f"_c{i}") * F.col(f"_c{j}")) for i, j in _pairs(p)]
-    xy = [F.sum(F.col(f"_c{i}") * F.col(f"_c{p}")) for i in range(p)]
-    return centered.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.array(*[F.first(f"_m{i}") for i in range(p + 1)]).alias("means"),
-        F.array(*gram).alias("gram"), F.array(*xy).alias("xy"))
-
-
-def _solve(gram_upper, xy, p: int, ridge: float, rcond: float):
-    a = np.zeros((p, p))
-    a[np.triu_indices(p)] = gram_upper
-    a = a + np.triu(a, 1).T
+    k = len(cols)
+    means = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                  *[F.avg(c).alias(f"_m{i}") for i, c in enumerate(cols)])
+    centered = df.join(means.select(*keys, *[f"_m{i}" for i in range(k)]), keys).select(
+        *keys, *[(F.col(c) - F.col(f"_m{i}")).alias(f"_c{i}") for i, c in enumerate(cols)])
+    key_fields = [f for f in centered.schema.fields if f.name in keys]
+    schema = T.StructType(key_fields + [T.StructField("gram", T.ArrayType(T.DoubleType()))])
+    iu = np.triu_indices(k)
+    names = [f"_c{i}" for i in range(k)]
+
+    def partial(batches):
+        acc = {}
+        for pdf in batches:
+            for key, g in pdf.groupby(keys, sort=False):
+                a = g[names].to_numpy(dtype=float)
+                prod = (a.T @ a)[iu]
+                key = key if isinstance(key, tuple) else (key,)
+                acc[key] = prod if key not in acc else acc[key] + prod
+        if acc:
+            out = pd.DataFrame(list(acc.keys()), columns=keys)
+            out["gram"] = [v.tolist() for v in acc.values()]
+            yield out
+
+    partials = centered.mapInPandas(partial, schema)
+    entries = partials.select(*keys, F.posexplode("gram").alias("pos", "v")).groupBy(*keys, "pos").agg(
+        F.sum("v").alias("v"))
+    full = entries.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("pos", "v"))).alias("_g"))
+    full = full.select(*keys, F.transform("_g", lambda e: e["v"]).alias("_g"))
+    return full.join(means, keys).select(
+        *keys, "n", F.array(*[F.col(f"_m{i}") for i in range(k)]).alias("means"), F.col("_g").alias("gram"))
+
+
+def _solve(a, xy, ridge: float, rcond: float):
     if ridge > 0:
-        return np.linalg.solve(a + ridge * np.eye(p), xy)
+        return np.linalg.solve(a + ridge * np.eye(len(xy)), xy)
     lam, vec = np.linalg.eigh(a)
     keep = lam > rcond * max(lam.max(), 0.0)
     inv = np.where(keep, 1.0 / np.where(keep, lam, 1.0), 0.0)
@@ -69,13 +89,12 @@ def solve_models(moments: DataFrame, features, ridge: float = 0.0, min_rows: int
             out = []
             for row in pdf.itertuples(index=False):
                 r = row._asdict()
-                gram = np.asarray(r["gram"], dtype=float)
-                xy = np.asarray(r["xy"], dtype=float)
+                full = np.zeros((p + 1, p + 1))
+                full[np.triu_indices(p + 1)] = np.asarray(r["gram"], dtype=float)
+                full = full + np.triu(full, 1).T
                 means = np.asarray(r["means"], dtype=float)
-                coef = _solve(gram, xy, p, ridge, rcond)
-                diag = np.zeros((p, p))
-                diag[np.triu_indices(p)] = gram
-                sd = np.sqrt(np.maximum(np.diag(diag), 0.0) / r["n"])
+                coef = _solve(full[:p, :p], full[:p, p], ridge, rcond)
+                sd = np.sqrt(np.maximum(np.diag(full)[:p], 0.0) / r["n"])
                 intercept = means[p] - float(means[:p] @ coef)
                 head = {k: r[k] for k in keys}
                 for f, c, s in zip(names, coef, sd):

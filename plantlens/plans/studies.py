@@ -131,14 +131,15 @@ def significant_gains(spark: SparkSession, base: str) -> DataFrame:
 def regression_report(spark: SparkSession, base: str) -> DataFrame:
     """Per plant: linear and baseline R², the gain interval and the share of lag terms,
     written as JSON lines."""
-    scored = linear_models.score_linear_models(spark, base)
+    models = linear_models.stored_models(spark, base)
+    scored = linear_models.scored_with(spark, base, models)
     lin = regression_scores(scored, KEYS).select(*KEYS, F.col("n").alias("n_test"), F.col("r2").alias("r2_linear"))
     base_r2 = frame_jobs.regression_metrics(spark, base).groupBy(*KEYS).pivot(
         "model", list(frame_jobs.BASELINES)).agg(F.first("r2"))
     base_r2 = base_r2.select(*KEYS, *[F.col(m).alias(f"r2_{m}") for m in frame_jobs.BASELINES])
-    gain = linear_models.bootstrap_r2_gain(spark, base).select(
+    gain = linear_models.gain_interval(spark, base, scored).select(
         *KEYS, F.col("ci_low").alias("gain_ci_low"), F.col("ci_high").alias("gain_ci_high"))
-    shares = linear_models.coefficient_shares(spark, base)
+    shares = linear.coefficient_shares(models, linear_models.LAG_FEATURES)
     lag_share = shares.where(F.col("feature").startswith("y_lag")).groupBy(*KEYS).agg(
         F.sum("share_pct").alias("lag_share"))
     report = (lin.join(base_r2, KEYS, "left").join(gain, KEYS, "left").join(lag_share, KEYS, "left")

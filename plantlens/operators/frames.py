@@ -96,7 +96,7 @@ def exceedance_columns(lags: int = DENSE_LAGS):
 
 
 def exceedance_frame(clean: DataFrame, limit: float = BREACH_LIMIT_N, target: str = TARGET,
-                     lags: int = DENSE_LAGS, keys=("plant_id",)) -> DataFrame:
+                     lags: int = DENSE_LAGS, keys=("plant_id",), paired: str = PAIRED) -> DataFrame:
     """Nowcast features, flow and ``lags`` breach flags of the previous nowcast rows.
 
     The flag k nowcast rows back is the breach of the target k daily rows back; the
@@ -105,7 +105,7 @@ def exceedance_frame(clean: DataFrame, limit: float = BREACH_LIMIT_N, target: st
     """
     w = by_day(keys)
     pos = F.row_number().over(w)
-    now = nowcast_frame(clean.withColumn("_pos", pos), target, lags=lags, keys=keys,
+    now = nowcast_frame(clean.withColumn("_pos", pos), target, paired, lags=lags, keys=keys,
                         extra=("q_flow", "_pos"))
     ks = range(1, lags + 1)
     flags = {f"flag_lag{k}": breach(f"y_lag{k}", limit).cast("double") for k in ks}

@@ -68,15 +68,16 @@ def eligible_groups(roles: DataFrame, min_test: int = 30, min_train: int = 100,
     return a.withColumn("eligible", ok)
 
 
-def standardize_by_train(df: DataFrame, cols, keys=("plant_id",), prefix: str = "z_") -> DataFrame:
+def standardize_by_train(df: DataFrame, cols, keys=("plant_id",), prefix: str = "z_",
+                         role: str = "train") -> DataFrame:
     """Z-scores per plant with the mean and population SD of the rows whose role is
-    ``train`` only; an SD of 0 divides by 1.
+    ``role`` (``train`` by default) only; an SD of 0 divides by 1.
 
     The statistics are window aggregates over the plant partition the frame already has,
     so scaling adds no shuffle and no join.
     """
     g = Window.partitionBy(*keys)
-    is_train = F.col("role") == "train"
+    is_train = F.col("role") == role
     out = {}
     for c in cols:
         v = F.when(is_train, F.col(c))

@@ -66,3 +66,13 @@ def test_limit_frames_cover_every_limited_effluent(spark, tiny_base):
     assert framed.where(~F.col("label").isin(0, 1)).count() == 0
     flags = framed.where((F.col("flag_lag1") == 1) != (F.col("y_lag1") > F.col("limit")))
     assert flags.count() == 0
+
+
+def test_melt_puts_numbers_and_labels_in_their_columns(spark):
+    from plantlens.plans import reports
+    df = spark.createDataFrame([(7, "n_out", "forest", 0.9, 12, True)],
+                               "plant_id long, measure string, model string, auc double, n long, ok boolean")
+    got = {(r.subject, r.metric): (r.value, r.text)
+           for r in reports.melt(df, "classifiers", ["measure"]).collect()}
+    assert got == {("n_out", "model"): (None, "forest"), ("n_out", "auc"): (0.9, None),
+                   ("n_out", "n"): (12.0, None), ("n_out", "ok"): (1.0, None)}

@@ -162,3 +162,24 @@ def long_scores(df: DataFrame, keys, scores: dict, name: str = "baseline") -> Da
     items = F.array(*[F.struct(F.lit(k).alias(name), F.col(v).cast("double").alias("score"))
                       for k, v in scores.items()])
     return df.select(*keys, "label", F.inline(items))
+
+
+def seed_ensemble(pred: DataFrame, group_keys, seed: str = "seed", row_key: str = "obs_date",
+                  label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Skill of a model trained with several random seeds: R² of the mean prediction over
+    the seeds, and the mean and sample SD of the per-seed R², mean RMSE and mean MAPE.
+
+    Two grouped aggregates: per seed, and per row for the mean prediction.
+    """
+    keys = list(group_keys)
+    per_seed = regression_scores(pred, [*keys, seed], label, prediction)
+    seeds = per_seed.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_seeds"), F.avg("r2").alias("r2_mean"),
+        F.stddev_samp("r2").alias("r2_sd"), F.avg("rmse").alias("rmse_mean"),
+        F.avg("mape").alias("mape_mean"))
+    mean_pred = pred.groupBy(*keys, row_key).agg(F.first(label).alias(label),
+                                                 F.avg(prediction).alias(prediction))
+    ensemble = regression_scores(mean_pred, keys, label, prediction).select(
+        *keys, "n", F.col("r2").alias("r2_ensemble"))
+    return ensemble.join(seeds, keys).select(*keys, "n", "n_seeds", "r2_ensemble", "r2_mean", "r2_sd",
+                                             "rmse_mean", "mape_mean")

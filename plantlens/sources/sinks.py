@@ -2,22 +2,24 @@
 
 Jobs that materialise tables write under the folder the cluster names in
 ``spark.checkpoint.dir`` (a shared file system on a cluster).  Only when no such folder is
-configured, as in a local session, does the library create one of its own.
+configured does the library make one of its own, on the default file system, which all
+machines of a cluster share.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The configured checkpoint folder; a fresh local one only when none is set."""
+    """The configured checkpoint folder; a new one on the default file system if none is set."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="plantlens-checkpoints-")
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        store = hadoop.FileSystem.get(spark.sparkContext._jsc.hadoopConfiguration())
+        root = store.makeQualified(hadoop.Path(f"/tmp/plantlens-{uuid.uuid4().hex}")).toString()
         spark.sparkContext.setCheckpointDir(root)
     elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)

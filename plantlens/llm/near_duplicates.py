@@ -57,7 +57,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 def _planes(prints: np.ndarray) -> np.ndarray:
     """Bit planes of whole groups of 64 fingerprints: word ``p`` holds bit ``p`` of each."""
     bits = np.unpackbits(prints.view(np.uint8), bitorder="little").reshape(-1, 64, 64)
-    return np.packbits(bits.transpose(0, 2, 1), axis=2, bitorder="little").view(np.uint64)[:, :, 0]
+    planes = np.packbits(bits.transpose(0, 2, 1), axis=2, bitorder="little")
+    return np.ascontiguousarray(planes).view(np.uint64)[:, :, 0]
 
 
 def _within(queries: np.ndarray, planes: np.ndarray, groups: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:

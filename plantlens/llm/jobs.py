@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlens.llm import near_duplicates, packing, token_files
+from plantlens.llm import language_id, near_duplicates, packing, quality_rules, token_files
+from plantlens.llm.samples import id_remainder
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -35,3 +36,20 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Fingerprint and near-duplicate group of each document."""
     groups = near_duplicates.near_duplicate_groups(spark, table(spark, base, "documents"), shingle_words=3, radius=2)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of each document, from profiles of three quarters of the documents."""
+    docs = table(spark, base, "documents").withColumn("held_out", id_remainder(4) == 2)
+    profiles = language_id.fit_profiles(docs.where("not held_out"))
+    return language_id.identify_language(docs, profiles).withColumn("held_out", id_remainder(4) == 2)
+
+
+def document_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Text statistics of each document and whether it passes the fixed and the learned quality rules."""
+    docs = table(spark, base, "documents").select("doc_id", "text")
+    rules = quality_rules.fit_rules(docs, table(spark, base, "labels").selectExpr("doc_id", "quality as label"))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return (quality_rules.text_statistics(docs).withColumn("base_failed", failed)
+            .withColumn("kept", ~F.col("base_failed") & quality_rules.accepted(rules))
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"))

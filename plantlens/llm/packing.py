@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from plantlens.llm.tokens import encoder
 from plantlens.sources.sinks import workspace_path
 
-GROUPS = 256
+GROUPS = 128
 RANKED_TOGETHER = 50_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlens.llm import language_id, near_duplicates, packing, quality_rules, token_files
+from plantlens.llm import language_id, language_model, near_duplicates, packing, quality_rules, token_files
 from plantlens.llm.samples import id_remainder
 
 
@@ -53,3 +53,11 @@ def document_rules(spark: SparkSession, base: str) -> DataFrame:
     return (quality_rules.text_statistics(docs).withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & quality_rules.accepted(rules))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"))
+
+
+def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
+    """How likely each document is under a word model of six sevenths of the documents."""
+    docs = table(spark, base, "documents")
+    model = language_model.train(spark, docs.where(F.coalesce(id_remainder(7) != 2, F.lit(True))))
+    return (language_model.score_texts(docs, model)
+            .withColumns({"held_out": id_remainder(7) == 2, "train_tokens": F.lit(model.tokens).cast("long")}))

@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlens.llm import language_id, language_model, near_duplicates, packing, quality_rules, token_files
+from plantlens.llm import (benchmark_overlap, language_id, language_model, near_duplicates, packing, private_data, quality_network,
+                           quality_rules, token_files, toxicity)
 from plantlens.llm.samples import id_remainder
 
 
@@ -61,3 +62,36 @@ def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
     model = language_model.train(spark, docs.where(F.coalesce(id_remainder(7) != 2, F.lit(True))))
     return (language_model.score_texts(docs, model)
             .withColumns({"held_out": id_remainder(7) == 2, "train_tokens": F.lit(model.tokens).cast("long")}))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Benchmark items found in documents, one row per document and item."""
+    return benchmark_overlap.find_items(table(spark, base, "documents"), table(spark, base, "benchmark"))
+
+
+def document_private_data(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data of each document: how much of each kind, and where."""
+    found = private_data.find_private_data(spark, table(spark, base, "documents"))
+    text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
+    return found.select(
+        "doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in private_data.KINDS),
+        F.sha2(text(F.filter("spans", lambda s: s["kind"] != private_data.TERM)), 256).alias("base_sha256"), text(F.col("spans")).alias("spans"))
+
+
+def _scored(spark: SparkSession, base: str, fit, label: str, held_out, threshold: float) -> DataFrame:
+    """Scores all documents by a model fitted on the labelled ones that aren't held out."""
+    docs = table(spark, base, "documents").select("doc_id", "text")
+    labels = table(spark, base, "labels").where(~held_out).selectExpr("doc_id", f"{label} as label")
+    return toxicity.score_texts(docs, fit(docs, labels)).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality score of each document, learned from four fifths of the labelled ones."""
+    return _scored(spark, base, quality_network.fit_network, "quality", id_remainder(5) == 0, 0.3)
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity score of each document, learned from two thirds of the labelled ones."""
+    return _scored(spark, base, toxicity.fit_toxicity, "toxic", id_remainder(3) == 1, 0.7)

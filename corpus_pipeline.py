@@ -2,7 +2,9 @@
 
 ``run`` applies the stages to the ``documents`` table of a folder.  The result of each is
 written to the shared working folder and read back, so a lost executor costs one stage at
-most and no stage's plan grows with those before it.
+most and no stage's plan grows with those before it.  All stages but the last return the
+columns they were given.  A row without ``doc_id`` can't be named, so only its text decides
+in the first stage, and the later filters keep it.
 """
 
 from __future__ import annotations
@@ -10,14 +12,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlens.llm import jobs, near_duplicates, packing
+from plantlens.llm import benchmark_overlap, jobs, language_id, near_duplicates, packing, private_data
 from plantlens.sources.sinks import workspace_path
 
 
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows of the given ids, which may repeat."""
+    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
+def drop_unknown_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Drops texts in which no language can be told, and labels the others that have no language."""
+    profiles = language_id.fit_profiles(docs)
+    tagged = docs.withColumn("_lang", language_id.language_of("text", profiles))
+    return tagged.where(F.col("_lang") != language_id.UNKNOWN).withColumn("lang", F.coalesce("lang", "_lang")).select(docs.columns)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keeps the document with the smallest ``doc_id`` of each group of near-duplicates."""
     groups = near_duplicates.near_duplicate_groups(spark, docs, shingle_words=3, radius=2)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, groups.where("doc_id <> component_id"))
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Drops documents that hold an item of the benchmark."""
+    return _without(docs, benchmark_overlap.find_items(docs, jobs.table(spark, base, "benchmark")))
+
+
+def hide_private_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Puts placeholders for personal data and for words that disclose it."""
+    hidden = private_data.hide(docs, private_data.find_private_data(spark, docs))
+    return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -26,7 +51,10 @@ def pack(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 STAGES = [
+    ("languages", drop_unknown_languages),
     ("near_duplicates", drop_near_duplicates),
+    ("benchmark_leaks", drop_benchmark_leaks),
+    ("private_data", hide_private_data),
     ("packing", pack),
 ]
 

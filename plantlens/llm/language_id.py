@@ -13,7 +13,8 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from plantlens.llm.samples import labelled_sample
 from plantlens.llm.wordarrays import sum_by_key
@@ -94,3 +95,11 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
                                               pa.array([f[1] for f in found], pa.float64())], ["doc_id", "lang_pred", "score"])
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
+
+
+def language_of(text: str, profiles: LanguageProfiles) -> Column:
+    """The language of a text column, as ``identify_language`` tells it, beside the other columns."""
+    def run(texts: pd.Series) -> pd.Series:
+        return pd.Series([profiles.predict(t)[0] for t in texts], dtype=object)
+
+    return F.pandas_udf(run, "string")(text)

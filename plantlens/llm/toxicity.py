@@ -22,9 +22,7 @@ from plantlens.llm.tokens import spread
 from plantlens.llm.wordarrays import LOWER, TextSlice, count_keys, span_hashes, sum_by_key, text_slices, word_bounds
 
 ORDER = 5
-TEXTS_PER_LABEL = 2500
-#: Passages of so many words are also judged by themselves.
-PASSAGE = 32
+TEXTS_PER_LABEL = 4000
 _EDGE = 0x20
 _Letters = tuple[np.ndarray, np.ndarray]
 
@@ -54,17 +52,30 @@ def _share(counts: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.nda
     return (counts - taken) / total[at], left[at] / total[at]
 
 
-def shared_backoff(runs: np.ndarray) -> np.ndarray:
-    """Probability of each run's last byte after all but the earliest byte of its context, from in
-    how many different contexts runs occur."""
+def shared_backoff(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Probability of each run's last byte after the others, from the counts of both classes; below
+    full length, from in how many different contexts runs occur."""
     chance, known = np.full(1, 1 / 257), np.zeros(1, np.uint64)
-    for order in range(1, ORDER):
-        longer = np.unique(runs & np.uint64((1 << 8 * (order + 1)) - 1))
-        keys, ways = count_keys(longer & np.uint64((1 << 8 * order) - 1))
+    for order in range(1, ORDER + 1):
+        keys, ways = runs, counts
+        if order < ORDER:
+            longer = np.unique(runs & np.uint64((1 << 8 * (order + 1)) - 1))
+            keys, ways = count_keys(longer & np.uint64((1 << 8 * order) - 1))
         own, left = _share(ways, keys >> np.uint64(8))
         lower = chance[np.searchsorted(known, keys & np.uint64((1 << 8 * (order - 1)) - 1))]
         known, chance = keys, own + left * lower
-    return chance[np.searchsorted(known, runs & np.uint64((1 << 8 * (ORDER - 1)) - 1))]
+    return chance
+
+
+def count_uses(texts: pd.Series) -> Counter:
+    """In front of how many different words each word stands; so copies of a text add nothing."""
+    uses, seen = Counter(), set()
+    for text in texts:
+        words = text.encode().lower().split()
+        new = {pair for pair in zip(words, [*words[1:], b""]) if hash(pair) not in seen}
+        seen.update(map(hash, new))
+        uses.update(word for word, _ in new)
+    return uses
 
 
 class ToxicWords:
@@ -77,7 +88,7 @@ class ToxicWords:
         counts = [np.repeat(np.fromiter((c[w] for w in words), np.int64, len(words)), lengths) for c in (ordinary, toxic)]
         self.runs, *counts = sum_by_key(runs, *counts)
         contexts = self.runs >> np.uint64(8)
-        lower = shared_backoff(self.runs)
+        lower = shared_backoff(self.runs, counts[0] + counts[1])
         self.contexts = np.unique(contexts)
         chances, rests = [], []
         for count in counts:
@@ -118,15 +129,14 @@ class ToxicityModel:
         scales = texts.groupby("label").cumcount().to_numpy() % 3 == 2
         if min(toxic[~scales].sum(), (~toxic[~scales]).sum(), toxic[scales].sum(), (~toxic[scales]).sum()) == 0:
             return  # nothing to tell the classes apart by
-        count = lambda chosen: Counter(w for t in texts.text[chosen] for w in t.encode().lower().split())
-        self.words = ToxicWords(count(~scales & ~toxic), count(~scales & toxic))
+        self.words = ToxicWords(*(count_uses(texts.text[~scales & own]) for own in (~toxic, toxic)))
         column = pa.array(texts.text[scales], pa.string())
         measured = np.concatenate([self.measure(part) for part in text_slices(column)])
         self.weights = _logistic(measured, toxic[scales])
 
     def measure(self, part: TextSlice) -> np.ndarray:
-        """For each text, the toxic over the ordinary log-likelihood per word: of the whole text,
-        and of its most toxic passage."""
+        """For each text, the toxic over the ordinary log-likelihood per word, and that of its second
+        most toxic word: one odd word proves little."""
         data = LOWER[part.data]
         starts, ends, before = word_bounds(part)
         out = np.zeros((len(part), 2))
@@ -134,14 +144,16 @@ class ToxicityModel:
             return out
         _, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         lengths = (ends - starts)[first]
-        sums = np.append(0, np.cumsum(self.words.compare(data[spread(starts[first], lengths)], lengths)[which]))
+        values = self.words.compare(data[spread(starts[first], lengths)], lengths)[which]
+        values[1:][which[1:] == which[:-1]] = 0  # a word said over and over tells as much as once
         size = np.diff(before)
-        own = np.minimum(np.repeat(size, size), PASSAGE)
-        end = np.minimum(np.arange(len(starts)) + own, np.repeat(before[1:], size))
-        passages = (sums[end] - sums[end - own]) / own
-        some = size > 0
-        out[some, 0] = (sums[before[1:]] - sums[before[:-1]])[some] / size[some]
-        out[some, 1] = np.maximum.reduceat(passages, before[:-1][some])
+        some = np.flatnonzero(size)
+        heads = before[some]
+        out[some, 0] = np.add.reduceat(values, heads) / size[some]
+        top = np.maximum.reduceat(values, heads)
+        at = np.flatnonzero(values == np.repeat(top, size[some]))
+        values[at[np.searchsorted(at, heads)]] = -np.inf
+        out[some, 1] = np.maximum(np.maximum.reduceat(values, heads), 0)
         return out
 
     def score(self, part: TextSlice) -> np.ndarray:

@@ -18,7 +18,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
     ``labels (doc_id, label)`` may be of any size; only ids are ranked, and texts are read
     for the chosen ones alone.  Null labels and ids are left out, and a repeated id counts once.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labels.where("label is not null and doc_id is not null").groupBy("doc_id").agg(F.min("label").alias("label"))
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label).drop("place"))
+    labels = (labels.where("label is not null and doc_id is not null").groupBy("doc_id").agg(F.min("label").alias("label"))
+              .withColumn("draw", F.xxhash64("doc_id")))
+    # Only ids with a draw low enough to be chosen are ranked: half as many again as wanted.
+    sizes = labels.groupBy("label").agg(F.count("*").alias("n"))
+    share = (F.col("draw") / 2.0 ** 64 + 0.5) * F.col("n")
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "doc_id"))
+    chosen = (labels.join(sizes, "label").where(share <= 1.5 * per_label + 100).withColumn("place", place)
+              .where(F.col("place") <= per_label).select("doc_id", "label"))
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")

@@ -120,12 +120,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "spans", "beside"])
 
 
-def _occurrences(docs: DataFrame, words: DataFrame) -> DataFrame:
-    """``(doc_id, word, start, end)`` of all words of ``docs`` that are in ``words (word)``.
-
-    A bit for each word's hash, in a filter of fixed size, goes to the workers; the few
-    others that pass it drop out in the join.
-    """
+def _filter(words: DataFrame) -> np.ndarray:
+    """A bit for each hash of ``words (word)``, packed; its size is fixed, whatever their number."""
     bit = F.pmod("word", F.lit(FILTER_BITS)) + 1
     rows = (words.select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("place"))
             .groupBy("bucket").agg(F.bitmap_construct_agg("place").alias("bits")).collect())
@@ -133,7 +129,36 @@ def _occurrences(docs: DataFrame, words: DataFrame) -> DataFrame:
     for row in rows:
         bits = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
         wanted[(row.bucket - 1) * len(bits):row.bucket * len(bits)] = bits
-    packed = np.packbits(wanted)
+    return np.packbits(wanted)
+
+
+def _document_counts(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """``(word, with_word)``: the number of documents that hold each of ``words (word)``.
+
+    Each task adds up its own documents; the few other words that pass the filter drop out
+    in the join.
+    """
+    packed = _filter(words)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(packed).view(bool)
+        for batch in batches:
+            for part in text_slices(batch.column(0)):
+                starts, ends, before = word_bounds(part)
+                words = span_hashes(LOWER[part.data], starts, ends).view(np.int64)
+                hit = np.flatnonzero(wanted[words % FILTER_BITS])
+                kinds, which = np.unique(words[hit], return_inverse=True)
+                once = np.unique((np.searchsorted(before, hit, "right") - 1) * max(1, len(kinds)) + which)
+                counts = np.bincount(once % max(1, len(kinds)), minlength=len(kinds))
+                yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(counts.astype(np.int64))], ["word", "n"])
+
+    counts = docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("with_word"))
+    return counts.join(words, "word", "left_semi")
+
+
+def _occurrences(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """``(doc_id, start, end)`` of all words of ``docs`` that are in ``words (word)``."""
+    packed = _filter(words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.unpackbits(packed).view(bool)
@@ -142,15 +167,15 @@ def _occurrences(docs: DataFrame, words: DataFrame) -> DataFrame:
                 starts, ends, before = word_bounds(part)
                 words = span_hashes(LOWER[part.data], starts, ends).view(np.int64)
                 hit = np.flatnonzero(wanted[words % FILTER_BITS])
-                row = np.searchsorted(before, hit, "right") - 1
-                characters = np.append(0, np.cumsum((part.data & 0xC0) != 0x80)) if len(hit) else np.zeros(1, np.int64)
-                base = characters[part.offsets[row]] if len(hit) else 0
-                place = [(characters[x[hit]] - base).astype(np.int32) if len(hit) else np.zeros(0, np.int32) for x in (starts, ends)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row + part.first)), pa.array(words[hit]), *map(pa.array, place)],
-                                                 ["doc_id", "word", "start", "end"])
+                if len(hit):
+                    row = np.searchsorted(before, hit, "right") - 1
+                    characters = np.append(0, np.cumsum((part.data & 0xC0) != 0x80))
+                    place = [(characters[x[hit]] - characters[part.offsets[row]]).astype(np.int32) for x in (starts, ends)]
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row + part.first)), pa.array(words[hit]), *map(pa.array, place)],
+                                                     ["doc_id", "word", "start", "end"])
 
     found = docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, "doc_id long, word long, start int, end int")
-    return found.join(words, "word", "left_semi")
+    return found.join(words, "word", "left_semi").select("doc_id", "start", "end")
 
 
 def revealing_terms(spark: SparkSession, docs: DataFrame, beside: DataFrame, passages: int = PASSAGES,
@@ -165,16 +190,16 @@ def revealing_terms(spark: SparkSession, docs: DataFrame, beside: DataFrame, pas
              .where(F.col("passages") >= passages))
     if pairs.isEmpty():
         return spark.createDataFrame([], "doc_id long, start int, end int")
-    path = workspace_path(spark, "candidate_terms")
-    _occurrences(docs, pairs.select("word").distinct()).write.parquet(path)
-    seen = spark.read.parquet(path)
     n_docs = float(max(2, docs.count()))
-    with_word = seen.groupBy("word").agg(F.count_distinct("doc_id").alias("with_word"))
+    with_word = _document_counts(docs, pairs.select("word").distinct())
     with_address = beside.groupBy("address").agg(F.count_distinct("doc_id").alias("with_address"))
     shared = F.log(F.col("together") * n_docs / (F.col("with_word") * F.col("with_address")))
     terms = (pairs.join(with_word, "word").join(with_address, "address")
              .where(shared >= disclosure * F.log(n_docs / F.col("with_address"))).where(F.col("with_address") < n_docs).select("word").distinct())
-    return seen.join(terms, "word", "left_semi").select("doc_id", "start", "end")
+    path = workspace_path(spark, "revealing_terms")
+    terms.write.parquet(path)
+    terms = spark.read.parquet(path)
+    return spark.createDataFrame([], "doc_id long, start int, end int") if terms.isEmpty() else _occurrences(docs, terms)
 
 
 def find_private_data(spark: SparkSession, docs: DataFrame, passages: int = PASSAGES, disclosure: float = DISCLOSURE) -> DataFrame:

@@ -24,7 +24,7 @@ from plantlens.llm.wordarrays import LOWER, TextSlice, count_keys, mix, span_has
 _UNFINAL = np.uint64(pow(0xD6E8FEB86659FD93, -1, 2 ** 64))
 #: The key of a text's end; words are hashed, so another value is as good.
 END = np.uint64(1)
-SLICE = 4 << 20
+SLICE = 2 << 20
 PARTS = "part int, keys binary, first binary, second binary"
 
 

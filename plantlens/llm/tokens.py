@@ -121,7 +121,7 @@ class TextEncoder:
 
     def encode_column(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """``(first row, ids, row starts)`` for runs of rows of a text column; null is empty."""
-        for part in text_slices(column, 4 << 20):
+        for part in text_slices(column, 1 << 20):
             yield part.first, *self.encode_slice(part)
 
 

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from plantlens.llm.wordarrays import SPACE, TextSlice, span_hashes, text_slices
 
-KEPT_PIECES = 1_500_000
+KEPT_PIECES = 500_000
 #: Bytes that may end a white-space character beyond ASCII, and those that may stand before them.
 _WIDE_END = np.isin(np.arange(256), [0x1C, 0x1D, 0x1E, 0x1F, *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
 _WIDE_LEAD = np.isin(np.arange(256), [0xC2, 0x9A, 0x80, 0x81])
@@ -121,7 +121,7 @@ class TextEncoder:
 
     def encode_column(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """``(first row, ids, row starts)`` for runs of rows of a text column; null is empty."""
-        for part in text_slices(column, 1 << 20):
+        for part in text_slices(column, 1 << 19):
             yield part.first, *self.encode_slice(part)
 
 

@@ -59,9 +59,8 @@ def feature_ablation(spark: SparkSession, base: str) -> DataFrame:
     coefficient in the minimum-norm solution, so each set's fit is exactly its own.
     """
     sets = read_table(spark, base, "feature_sets").dropDuplicates(["set_name", "position"])
-    from plantlens.sources.tables import _small_rows
     members: dict[str, list[str]] = {}
-    for r in sorted(_small_rows(sets, "feature_sets"), key=lambda r: (r.set_name, r.position)):
+    for r in sorted(sets.collect(), key=lambda r: (r.set_name, r.position)):
         members.setdefault(r.set_name, []).append(r.feature)
     universe = sorted({f for fs in members.values() for f in fs})
     c = clean_daily(spark, base)

@@ -47,9 +47,6 @@ SCHEMAS = {
     ]),
 }
 
-# Parameter tables are fixed in size; reading more rows than this means a wrong input.
-MAX_PARAMETER_ROWS = 10_000
-
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -60,22 +57,15 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
-def _small_rows(df: DataFrame, what: str):
-    rows = df.limit(MAX_PARAMETER_ROWS + 1).collect()
-    if len(rows) > MAX_PARAMETER_ROWS:
-        raise ValueError(f"{what} has more than {MAX_PARAMETER_ROWS} rows; it is a parameter table")
-    return rows
-
-
 def load_bounds(spark: SparkSession, base: str) -> Bounds:
     """Plausibility bounds and breach limits from ``parameter_limits`` (a fixed, tiny table).
 
     The values become literals in filter expressions, so Catalyst folds them and pushes
     them down instead of joining every raw row against the table.
     """
-    df = read_table(spark, base, "parameter_limits").dropDuplicates(["measure"])
+    df = read_table(spark, base, "parameter_limits").where(F.col("measure").isin(SCHEMAS["lab_rows"].names))
     lower, upper, breach = {}, {}, {}
-    for r in _small_rows(df, "parameter_limits"):
+    for r in df.dropDuplicates(["measure"]).collect():
         for target, value in ((lower, r.lower_open), (upper, r.upper_open), (breach, r.breach_limit)):
             if value is not None and value == value:
                 target[r.measure] = float(value)
@@ -85,8 +75,7 @@ def load_bounds(spark: SparkSession, base: str) -> Bounds:
 def load_splits(spark: SparkSession, base: str) -> list[Split]:
     """The chronological splits of ``split_plan`` (a fixed, tiny table), sorted by name."""
     df = read_table(spark, base, "split_plan").dropDuplicates(["split_name"])
-    rows = _small_rows(df, "split_plan")
-    return sorted((Split(r.split_name, r.train_end, r.test_start, r.test_end) for r in rows),
+    return sorted((Split(r.split_name, r.train_end, r.test_start, r.test_end) for r in df.collect()),
                   key=lambda s: s.name)
 
 

@@ -50,7 +50,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table: str, staging_root:
     batch = batch.select(*RAW_COLUMNS)
     plants = batch.select("plant_id").distinct()
     old = _existing(spark, table)
-    rows = batch if old is None else old.join(F.broadcast(plants), "plant_id", "left_semi").select(
+    rows = batch if old is None else old.join(plants, "plant_id", "left_semi").select(
         *RAW_COLUMNS).unionByName(batch)
     merged = latest_loads(rows)
     staged = f"{staging_root}/batch={batch_id}/{uuid.uuid4().hex}"
@@ -70,9 +70,6 @@ def start_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str,
     def each(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        plants = batch.select("plant_id").distinct().count()
-        if plants > 100_000:
-            raise ValueError("a micro-batch touching this many plants should not be broadcast")
         merge_batch(spark, batch, table, staging_root, batch_id)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)

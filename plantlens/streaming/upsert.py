@@ -69,7 +69,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, raw_table: str, clean_ta
 
 def _existing_clean(spark: SparkSession, table: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(table)
+        return spark.read.parquet(table).withColumn("plant_id", F.col("plant_id").cast("long"))
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER" in str(err):
             return None

@@ -9,6 +9,9 @@ in the first stage, and the later filters keep it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +19,27 @@ from plantlens.llm import benchmark_overlap, jobs, language_id, near_duplicates,
 from plantlens.sources.sinks import workspace_path
 
 
+#: Documents sent to Python at once.  Spark's default of 10,000 takes much memory with long texts.
+DOCUMENTS_PER_BATCH = 1000
+
+
+def _in_small_batches(stage: Callable) -> Callable:
+    """The stage with the session's Arrow batches set to ``DOCUMENTS_PER_BATCH`` rows; the setting
+    stays, since Spark runs a stage after its function has returned."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(DOCUMENTS_PER_BATCH))
+        return stage(spark, docs, base)
+
+    return run_stage
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows of the given ids, which may repeat."""
     return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
+@_in_small_batches
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drops texts in which no language can be told, and labels the others that have no language."""
     profiles = language_id.fit_profiles(docs)
@@ -28,23 +47,27 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, base: str) -> D
     return tagged.where(F.col("_lang") != language_id.UNKNOWN).withColumn("lang", F.coalesce("lang", "_lang")).select(docs.columns)
 
 
+@_in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keeps the document with the smallest ``doc_id`` of each group of near-duplicates."""
     groups = near_duplicates.near_duplicate_groups(spark, docs, shingle_words=3, radius=2)
     return _without(docs, groups.where("doc_id <> component_id"))
 
 
+@_in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drops documents that hold an item of the benchmark."""
     return _without(docs, benchmark_overlap.find_items(docs, jobs.table(spark, base, "benchmark")))
 
 
+@_in_small_batches
 def hide_private_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Puts placeholders for personal data and for words that disclose it."""
     hidden = private_data.hide(docs, private_data.find_private_data(spark, docs))
     return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+@_in_small_batches
 def pack(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Assigns the documents' tokens to training sequences; one row per piece of a document."""
     return packing.pack_documents(spark, docs, jobs.byte_tokenizer(), capacity=2048, end_id=0)

@@ -1,29 +1,26 @@
 """Streaming upsert of lab rows into the latest-load-per-line raw table.
 
 Loaders drop Parquet files of lab rows into a landing folder.  A Structured Streaming
-query reads the folder with the declared raw schema and, for every micro-batch, merges
-the batch into a raw table partitioned by plant: only the plant partitions the batch
-touches are rebuilt, each as the latest load of every sheet line among the old rows and
-the batch.  The merge keeps the copy with the greatest ``loaded_at`` whatever order the
-files arrive in, so late rows always win over older copies and never get dropped for
-lateness, an older copy arriving after a newer one never replaces it, and replaying a
-micro-batch after a failure changes nothing.  Progress lives in the query's checkpoint,
-so a stopped query resumes from its last committed batch.
+query reads the folder with the declared raw schema and writes every micro-batch to a
+folder of its own in the raw table.  Reading the table merges the batches: each sheet
+line shows its copy with the greatest ``loaded_at``, whatever order the copies arrived
+in, so late rows win over older copies and are never dropped for lateness.
+
+A batch costs what its own rows cost, however long a plant's history is.  No batch
+rewrites another's rows, so a crash can't lose any, and a replayed batch replaces only
+itself.  Batch numbers come from the query's checkpoint: a table and its checkpoint
+belong together.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plantlens.settings import RAW_COLUMNS
 from plantlens.sources.sheets import latest_loads
 from plantlens.sources.tables import SCHEMAS
 
-LOG_NAME = "_merged_loads"
-
 
 def read_landing(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """The landing folder as a stream of raw lab rows, oldest files first."""
@@ -31,51 +28,28 @@ def read_landing(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
             .parquet(landing))
 
 
-def _existing(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(SCHEMAS["lab_rows"]).parquet(table)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER" in str(err):
-            return None
-        raise
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, table: str, staging_root: str, batch_id: int) -> None:
-    """Upserts one batch of raw rows into ``table`` by (source_file, line_no).
-
-    The rebuilt partitions are staged in a new folder first and then swapped in with a
-    dynamic partition overwrite, so the table is never read and rewritten by one job.
-    The last merged load time is appended to a small log beside the table.
-    """
-    batch = batch.select(*RAW_COLUMNS)
-    plants = batch.select("plant_id").distinct()
-    old = _existing(spark, table)
-    rows = batch if old is None else old.join(plants, "plant_id", "left_semi").select(
-        *RAW_COLUMNS).unionByName(batch)
-    merged = latest_loads(rows)
-    staged = f"{staging_root}/batch={batch_id}/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy("plant_id").parquet(staged)
-    (spark.read.schema(SCHEMAS["lab_rows"]).parquet(staged).select(*RAW_COLUMNS)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("plant_id")
-     .parquet(table))
-    log = batch.agg(F.max("loaded_at").alias("last_loaded_at"), F.count(F.lit(1)).alias("rows"))
-    log.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{staging_root}/{LOG_NAME}")
-
-
-def start_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str, staging_root: str,
+def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Writes ``rows`` as batch ``batch_id`` of ``table``, in place of an earlier try of it."""
+    rows.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+
+def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The rows of every batch of ``table``, with their ``batch_id``."""
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(table)
+
+
+def start_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str,
                  files_per_batch: int = 1, available_now: bool = True):
     """Starts the streaming upsert; returns the running query."""
-    stream = read_landing(spark, landing, files_per_batch)
-
     def each(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        merge_batch(spark, batch, table, staging_root, batch_id)
+        write_batch(batch.select(*RAW_COLUMNS), table, batch_id)
 
-    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = (read_landing(spark, landing, files_per_batch).writeStream.foreachBatch(each)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_raw(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS["lab_rows"]).parquet(table).select(*RAW_COLUMNS)
+    """The raw table as of its last batch: one row per sheet line, its latest load."""
+    return latest_loads(read_batches(spark, table, SCHEMAS["lab_rows"])).select(*RAW_COLUMNS)

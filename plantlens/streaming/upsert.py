@@ -1,82 +1,67 @@
 """Incremental maintenance of the cleaned daily table as new raw rows are loaded.
 
-Each batch of newly loaded rows first upserts the raw table (latest load per sheet
-line), then recomputes only the (plant, day) cells the batch touches: the days of the
-batch's rows and the days the replaced copies of re-sent lines used to fall on.  A
-touched day is rebuilt from all rows loaded so far, so it is replaced, inserted, or
-deleted when no row survives cleaning any more.  Only the plant partitions of the
-cleaned table that hold touched days are rewritten, through a staging folder and a
-dynamic partition overwrite.  Re-running a batch recomputes the same cells from the
-same rows and changes nothing.
+Each batch of newly loaded rows is added to the raw table, then only the (plant, day)
+cells it touches are cleaned again: the days of every copy ever loaded of the batch's
+sheet lines, so also the days that a corrected line used to fall on.  The batch writes
+those cells, each with its new values or marked as gone when no row survives cleaning,
+and reading the daily table takes the last word on each cell.
+
+Raw copies are never deleted and no batch rewrites another's cells.  So a batch that
+stopped anywhere can simply run again: it finds the same days and writes the same cells.
+Batches run one after another, with growing numbers.
 """
 
 from __future__ import annotations
 
-import uuid
+import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plantlens.functions.parsing import parse_date
 from plantlens.operators.cleaning import clean_measurements
-from plantlens.settings import RAW_COLUMNS, Bounds
-from plantlens.sources.sheets import latest_loads
+from plantlens.settings import MEASURES, RAW_COLUMNS, Bounds
+from plantlens.sources.sheets import LINE_KEY, latest_loads
+from plantlens.sources.sinks import workspace_path
 from plantlens.sources.tables import SCHEMAS
-from plantlens.streaming.ingest import _existing, merge_batch
+from plantlens.streaming.ingest import read_batches, write_batch
 
-LOG_NAME = "_upserts"
+CELL = ["plant_id", "obs_date"]
+VALUES = [*MEASURES, "sin_year", "cos_year"]
+DAILY_SCHEMA = T.StructType([T.StructField("plant_id", T.LongType()), T.StructField("obs_date", T.DateType()),
+                             *(T.StructField(c, T.DoubleType()) for c in VALUES), T.StructField("measured", T.BooleanType())])
+LOG_SCHEMA = T.StructType([T.StructField("last_loaded_at", T.TimestampType()), T.StructField("rows", T.LongType())])
 
 
-def _swap_partitions(spark: SparkSession, rows: DataFrame, table: str, staging_root: str, tag: str) -> None:
-    staged = f"{staging_root}/{tag}/{uuid.uuid4().hex}"
-    rows.write.mode("overwrite").partitionBy("plant_id").parquet(staged)
-    (spark.read.schema(rows.schema).parquet(staged).select(*rows.columns)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("plant_id")
-     .parquet(table))
-
-
-def upsert_batch(spark: SparkSession, batch: DataFrame, raw_table: str, clean_table: str,
-                 staging_root: str, bounds: Bounds, batch_id: int) -> None:
+def upsert_batch(spark: SparkSession, batch: DataFrame, raw_table: str, daily_table: str, log: str,
+                 bounds: Bounds, batch_id: int) -> None:
     """Merges one batch of loaded rows into the raw table and the cleaned daily table."""
-    batch = batch.select(*RAW_COLUMNS)
-    old_raw = _existing(spark, raw_table)
-    line = ["source_file", "line_no"]
-    touched = batch.select("plant_id", parse_date("raw_date").alias("obs_date"))
-    if old_raw is not None:
-        replaced = old_raw.join(batch.select(*line).distinct(), line, "left_semi")
-        touched = touched.unionByName(replaced.select("plant_id", parse_date("raw_date").alias("obs_date")))
-    touched = touched.where(F.col("obs_date").isNotNull()).distinct()
-    staged_keys = f"{staging_root}/touched/{uuid.uuid4().hex}"
-    touched.write.parquet(staged_keys)
-    touched = spark.read.parquet(staged_keys)
-
-    merge_batch(spark, batch, raw_table, staging_root, batch_id)
-
-    plants = touched.select("plant_id").distinct()
-    raw = spark.read.schema(SCHEMAS["lab_rows"]).parquet(raw_table).join(plants, "plant_id", "left_semi")
-    fresh = clean_measurements(latest_loads(raw.select(*RAW_COLUMNS)), bounds)
-    fresh = fresh.join(touched, ["plant_id", "obs_date"], "left_semi")
-    old_clean = _existing_clean(spark, clean_table)
-    rows = fresh
-    if old_clean is not None:
-        kept = (old_clean.join(plants, "plant_id", "left_semi")
-                .join(touched, ["plant_id", "obs_date"], "left_anti").select(*fresh.columns))
-        rows = kept.unionByName(fresh)
-    _swap_partitions(spark, rows, clean_table, staging_root, f"clean-{batch_id}")
-    log = batch.agg(F.max("loaded_at").alias("last_loaded_at"), F.count(F.lit(1)).alias("rows"))
-    log.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{staging_root}/{LOG_NAME}")
-
-
-def _existing_clean(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table).withColumn("plant_id", F.col("plant_id").cast("long"))
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER" in str(err):
-            return None
-        raise
-
-
-def last_merged_load(spark: SparkSession, staging_root: str):
-    """The greatest load time merged so far, or None before the first batch."""
-    log = _existing_clean(spark, f"{staging_root}/{LOG_NAME}")
-    return None if log is None else log.agg(F.max("last_loaded_at")).first()[0]
+    write_batch(batch.select(*RAW_COLUMNS), raw_table, batch_id)
+    loads = read_batches(spark, raw_table, SCHEMAS["lab_rows"]).withColumn("obs_date", parse_date("raw_date"))
+    own = loads.where(F.col("batch_id") == batch_id)
+
+    path = workspace_path(spark, "touched_days")
+    (loads.join(own.select(*LINE_KEY).distinct(), list(LINE_KEY), "left_semi")
+     .where(F.col("obs_date").isNotNull()).select(*CELL).distinct().write.parquet(path))
+    touched = spark.read.parquet(path)
+
+    # Every copy of the lines that ever stood on a touched day, to tell which copy counts now.
+    lines = loads.join(touched, CELL, "left_semi").select(*LINE_KEY).distinct()
+    current = latest_loads(loads.drop("obs_date").join(lines, list(LINE_KEY), "left_semi"))
+    fresh = clean_measurements(current, bounds).withColumn("measured", F.lit(True))
+    cells = touched.join(fresh, CELL, "left").withColumn("measured", F.coalesce("measured", F.lit(False)))
+    write_batch(cells.select(*DAILY_SCHEMA.names), daily_table, batch_id)
+    write_batch(own.agg(F.max("loaded_at").alias("last_loaded_at"), F.count("*").alias("rows")), log, batch_id)
+
+
+def read_daily(spark: SparkSession, daily_table: str) -> DataFrame:
+    """The cleaned daily table as of its last batch."""
+    cells = read_batches(spark, daily_table, DAILY_SCHEMA)
+    last = cells.groupBy(*CELL).agg(F.max_by(F.struct("measured", *VALUES), "batch_id").alias("last"))
+    return last.where("last.measured").select(*CELL, *(f"last.{c}" for c in VALUES))
+
+
+def last_merged_load(spark: SparkSession, log: str) -> datetime.datetime | None:
+    """The greatest load time among the batches merged so far."""
+    return read_batches(spark, log, LOG_SCHEMA).agg(F.max("last_loaded_at")).first()[0]

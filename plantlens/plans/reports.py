@@ -115,6 +115,10 @@ def horizon_study_report(spark: SparkSession, base: str) -> DataFrame:
     forest_scores = scored_parts[0]
     for p in scored_parts[1:]:
         forest_scores = forest_scores.unionByName(p)
+    # Written once: the scores feed the R² table and both intervals.
+    forest_path = workspace_path(spark, "horizon_forest_scores")
+    forest_scores.write.parquet(forest_path)
+    forest_scores = spark.read.parquet(forest_path)
     lin = linear.fit_predict(rows, feats, keys, min_train=31, min_test=2)
     test = lin.select(*keys, "obs_date", "label", F.col("prediction").alias("linear"),
                       F.col("y_lag0").alias("persistence"), F.col("y_roll10").alias("rolling"))

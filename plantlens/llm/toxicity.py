@@ -1,9 +1,11 @@
-"""Toxicity of texts from two language models, of toxic and of ordinary words.
-
-Both are Kneser-Ney models of the letters of a word.  Each keeps its own counts of letter
-runs, discounted, and leaves the rest to backoff counts that both share; so runs that one
-class has never shown hardly count, and a rare form of a toxic word is known by its stem.
-A text is judged by how much likelier its words are in the toxic model, per word.
+"""Toxicity of texts from the words and letters of toxic and of ordinary ones.
+
+Whole words, and words after the word before them, are judged by how often either class has
+shown them; so a toxic word made of ordinary syllables is known, too.  Words that are rare
+or new are judged by two Kneser-Ney models of the letters of a word.  Each keeps its own
+counts of letter runs, discounted, and leaves the rest to backoff counts that both share; so
+runs that one class has never shown hardly count, and a rare form of a toxic word is known
+by its stem.  A logistic regression weighs what both say about a text.
 """
 
 from __future__ import annotations
@@ -19,10 +21,12 @@ from pyspark.sql import DataFrame
 from plantlens.llm.language_model import discounts
 from plantlens.llm.samples import labelled_sample
 from plantlens.llm.tokens import spread
-from plantlens.llm.wordarrays import LOWER, TextSlice, count_keys, span_hashes, sum_by_key, text_slices, word_bounds
+from plantlens.llm.wordarrays import LOWER, TextSlice, count_keys, mix, span_hashes, sum_by_key, text_slices, word_bounds
 
 ORDER = 5
 TEXTS_PER_LABEL = 4000
+#: Uses of a word that count as seen before any text, shared out as the classes are.
+PRIOR_USES = 3
 _EDGE = 0x20
 _Letters = tuple[np.ndarray, np.ndarray]
 
@@ -113,36 +117,96 @@ class ToxicWords:
 
 def _place(keys: np.ndarray, asked: np.ndarray) -> np.ndarray:
     """Where each asked key is; behind the last if it isn't there."""
+    if not len(keys):
+        return np.zeros(len(asked), int)
     at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
     return np.where(keys[at] == asked, at, len(keys))
 
 
+def pair_keys(words: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """A key for each word together with the one before it; texts begin at ``heads``."""
+    previous = np.roll(words, 1)
+    previous[heads] = 0
+    return mix(previous * np.uint64(0x9E3779B97F4A7C15) + words)
+
+
+def word_uses(texts: pd.Series) -> np.ndarray:
+    """Keys of words and of the pairs that end in them, once for each different run of three words;
+    so copies of a text add nothing."""
+    found = [np.zeros((3, 0), np.uint64)]
+    for part in text_slices(pa.array(texts, pa.string())):
+        starts, ends, before = word_bounds(part)
+        words, heads = span_hashes(LOWER[part.data], starts, ends), before[:-1][np.diff(before) > 0]
+        pairs = pair_keys(words, heads)
+        runs, first = np.unique(pair_keys(pairs, heads), return_index=True)
+        found.append(np.stack((runs, words[first], pairs[first])))
+    found = np.concatenate(found, axis=1)
+    return found[1:, np.unique(found[0], return_index=True)[1]]
+
+
+class ToxicPhrases:
+    """How much likelier whole words are in toxic than in ordinary texts, as logarithms.
+
+    The uses of a pair correct what its second word says alone; a pair that neither class has
+    shown is as that word, and a new word as a neutral one.
+    """
+
+    def __init__(self, ordinary: np.ndarray, toxic: np.ndarray):
+        words, pairs = np.concatenate((ordinary, toxic), axis=1)
+        is_toxic = np.arange(len(words)) >= ordinary.shape[1]
+        share = (toxic.shape[1] + 1) / (len(words) + 2)
+
+        def odds(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            kinds, first, which = np.unique(keys, return_index=True, return_inverse=True)
+            clean, bad = (np.bincount(which[own], minlength=len(kinds)) for own in (~is_toxic, is_toxic))
+            return kinds, (bad / share + PRIOR_USES * known[first]) / (clean / (1 - share) + PRIOR_USES), which
+
+        self.words, alone, which = odds(words, np.ones(len(words)))
+        self.pairs, after, _ = odds(pairs, alone[which])
+        self.alone, self.after = np.append(np.log(alone), 0).astype(np.float32), np.log(after).astype(np.float32)
+
+    def compare(self, words: np.ndarray, heads: np.ndarray) -> np.ndarray:
+        """For each of the texts' words, the logarithm of its toxic over its ordinary likelihood."""
+        values = self.alone[_place(self.words, words)].astype(float)
+        at = _place(self.pairs, pair_keys(words, heads))
+        seen = at < len(self.pairs)
+        values[seen] = self.after[at[seen]]
+        return values
+
+
 class ToxicityModel:
     """Fitted on ``texts (text, label)``, where 1 marks toxic ones.
 
-    Every third text of a label only sets the scale of the scores.
+    Every third text of a label sets the scale of the scores; then it is learned from as well.
     """
 
     def __init__(self, texts: pd.DataFrame):
-        self.words, self.weights = None, np.zeros(3)
+        self.words, self.weights = None, np.zeros(6)
         toxic = texts.label.to_numpy() == 1
         scales = texts.groupby("label").cumcount().to_numpy() % 3 == 2
         if min(toxic[~scales].sum(), (~toxic[~scales]).sum(), toxic[scales].sum(), (~toxic[scales]).sum()) == 0:
             return  # nothing to tell the classes apart by
-        self.words = ToxicWords(*(count_uses(texts.text[~scales & own]) for own in (~toxic, toxic)))
+        self._learn(texts.text[~scales], toxic[~scales])
         column = pa.array(texts.text[scales], pa.string())
         measured = np.concatenate([self.measure(part) for part in text_slices(column)])
         self.weights = _logistic(measured, toxic[scales])
+        self._learn(texts.text, toxic)
+
+    def _learn(self, texts: pd.Series, toxic: np.ndarray) -> None:
+        self.words = ToxicWords(*(count_uses(texts[own]) for own in (~toxic, toxic)))
+        self.phrases = ToxicPhrases(*(word_uses(texts[own]) for own in (~toxic, toxic)))
 
     def measure(self, part: TextSlice) -> np.ndarray:
         """For each text, the toxic over the ordinary log-likelihood per word, and that of its second
-        most toxic word: one odd word proves little."""
+        most toxic word: one odd word proves little.  First by letters; then by whole words, with
+        the third most toxic one as well."""
         data = LOWER[part.data]
         starts, ends, before = word_bounds(part)
-        out = np.zeros((len(part), 2))
+        out = np.zeros((len(part), 5))
         if not len(starts):
             return out
-        _, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        words = span_hashes(data, starts, ends)
+        _, first, which = np.unique(words, return_index=True, return_inverse=True)
         lengths = (ends - starts)[first]
         values = self.words.compare(data[spread(starts[first], lengths)], lengths)[which]
         values[1:][which[1:] == which[:-1]] = 0  # a word said over and over tells as much as once
@@ -154,6 +218,15 @@ class ToxicityModel:
         at = np.flatnonzero(values == np.repeat(top, size[some]))
         values[at[np.searchsorted(at, heads)]] = -np.inf
         out[some, 1] = np.maximum(np.maximum.reduceat(values, heads), 0)
+        row = np.repeat(np.arange(len(some)), size[some])
+        once = np.unique(row * len(first) + which, return_index=True)[1]
+        values = np.zeros(len(words))
+        values[once] = self.phrases.compare(words, heads)[once]
+        out[some, 2] = np.add.reduceat(values, heads) / size[some]
+        ranked = values[np.lexsort((-values, row))]
+        for place in (1, 2):
+            long = size[some] > place
+            out[some[long], 2 + place] = np.maximum(ranked[heads[long] + place], 0)
         return out
 
     def score(self, part: TextSlice) -> np.ndarray:

@@ -1,9 +1,15 @@
 """Benchmark search, language, quality and toxicity on small texts that are made up here."""
 
+import itertools
 import random
 import re
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+
 from plantlens.llm import benchmark_overlap, language_id, quality_network, quality_rules, toxicity
+from plantlens.llm.wordarrays import text_slices
 
 SCHEMA = "doc_id long, text string, label int, score string"
 
@@ -69,3 +75,21 @@ def test_models_tell_held_out_texts_apart(spark):
         assert len(scores) == 242 and all(0 <= s <= 1 for s in scores.values())
         assert sum((scores[i] > 0.5) == bool(label(i)) for i in range(160, 240)) >= 76
         assert toxicity.score_texts(docs.limit(0), fit(docs, labels.limit(0))).count() == 0
+
+
+def test_toxic_words_of_ordinary_syllables_are_found():
+    rng = random.Random(5)
+    syllables = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(8)]
+    words = rng.sample(["".join(x) for x in itertools.product(syllables, repeat=3)], 512)
+    rude, common = words[:30], words[30:]  # invented words, all of the same syllables
+
+    def text(label):
+        said = rng.choices(common, k=60) + rng.sample(rude, 3 if label else 0)
+        return " ".join(rng.sample(said, len(said)))
+
+    labels = [int(i % 5 == 0) for i in range(1200)]
+    texts = pd.DataFrame({"text": [text(x) for x in labels], "label": labels})
+    model = toxicity.ToxicityModel(texts[:900])
+    scores = np.concatenate([model.score(part) for part in text_slices(pa.array(texts.text[900:], pa.string()))])
+    toxic = texts.label[900:].to_numpy() == 1
+    assert (scores[toxic] > 0.7).mean() > 0.9 and (scores[~toxic] > 0.7).mean() < 0.02

@@ -3,8 +3,7 @@
 ``run`` applies the stages to the ``documents`` table of a folder.  The result of each is
 written to the shared working folder and read back, so a lost executor costs one stage at
 most and no stage's plan grows with those before it.  All stages but the last return the
-columns they were given.  A row without ``doc_id`` can't be named, so only its text decides
-in the first stage, and the later filters keep it.
+columns they were given.
 """
 
 from __future__ import annotations
@@ -39,6 +38,19 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row as ``doc_id`` and the row's own id as ``_own_id``, since
+    that may be missing or repeat.  It is stored, so a row keeps its number."""
+    path = workspace_path(spark, "numbered")
+    docs.withColumn("_own_id", F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _with_own_ids(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """``rows`` of ``_numbered`` with the columns that ``docs`` has."""
+    return rows.withColumn("doc_id", F.col("_own_id")).select(docs.columns)
+
+
 @_in_small_batches
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drops texts in which no language can be told, and labels the others that have no language."""
@@ -49,9 +61,12 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, base: str) -> D
 
 @_in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keeps the document with the smallest ``doc_id`` of each group of near-duplicates."""
-    groups = near_duplicates.near_duplicate_groups(spark, docs, shingle_words=3, radius=2)
-    return _without(docs, groups.where("doc_id <> component_id"))
+    """Keeps one row of each group of near-duplicates, one with the smallest ``doc_id`` there."""
+    rows = _numbered(spark, docs)
+    groups = near_duplicates.near_duplicate_groups(spark, rows, shingle_words=3, radius=2)
+    first = F.min(F.struct(F.col("_own_id").isNull(), "_own_id", "doc_id"))
+    kept = rows.select("doc_id", "_own_id").join(groups, "doc_id").groupBy("component_id").agg(first.alias("first")).select("first.doc_id")
+    return _with_own_ids(rows.join(kept, "doc_id", "left_semi"), docs)
 
 
 @_in_small_batches

@@ -33,11 +33,6 @@ def _in_small_batches(stage: Callable) -> Callable:
     return run_stage
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows of the given ids, which may repeat."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-
-
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with a number for each row as ``doc_id`` and the row's own id as ``_own_id``, since
     that may be missing or repeat.  It is stored, so a row keeps its number."""
@@ -72,14 +67,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 @_in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drops documents that hold an item of the benchmark."""
-    return _without(docs, benchmark_overlap.find_items(docs, jobs.table(spark, base, "benchmark")))
+    rows = _numbered(spark, docs)
+    found = benchmark_overlap.find_items(rows, jobs.table(spark, base, "benchmark"))
+    return _with_own_ids(rows.join(found.select("doc_id").distinct(), "doc_id", "left_anti"), docs)
 
 
 @_in_small_batches
 def hide_private_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Puts placeholders for personal data and for words that disclose it."""
-    hidden = private_data.hide(docs, private_data.find_private_data(spark, docs))
-    return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    rows = _numbered(spark, docs)
+    hidden = private_data.hide(rows, private_data.find_private_data(spark, rows))
+    return _with_own_ids(hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)), docs)
 
 
 @_in_small_batches

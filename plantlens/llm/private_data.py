@@ -222,7 +222,9 @@ def find_private_data(spark: SparkSession, docs: DataFrame, passages: int = PASS
 
 def hide(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``docs`` with every span of ``spans (doc_id, spans)`` in its text replaced by its kind in
-    brackets (``[EMAIL]``); overlapping ones become one.  Other columns stay as they are."""
+    brackets (``[EMAIL]``); overlapping ones become one.  Other columns stay as they are.
+
+    Spans are matched by ``doc_id``, so each row needs one of its own."""
     def run(texts, found):
         import pandas as pd
         return pd.Series([_hidden(t, s) for t, s in zip(texts, found)], dtype=object)

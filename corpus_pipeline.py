@@ -48,10 +48,12 @@ def _with_own_ids(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 @_in_small_batches
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drops texts in which no language can be told, and labels the others that have no language."""
+    """Drops texts without a letter, and labels the others that have no language.  These stay
+    without one if no row has a language to learn from."""
     profiles = language_id.fit_profiles(docs)
     tagged = docs.withColumn("_lang", language_id.language_of("text", profiles))
-    return tagged.where(F.col("_lang") != language_id.UNKNOWN).withColumn("lang", F.coalesce("lang", "_lang")).select(docs.columns)
+    told = F.when(F.col("_lang") != language_id.UNKNOWN, F.col("_lang"))
+    return tagged.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce("lang", told)).select(docs.columns)
 
 
 @_in_small_batches

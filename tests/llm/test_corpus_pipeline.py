@@ -28,3 +28,9 @@ def test_rows_without_an_id_of_their_own_are_cleaned(spark, tmp_path):
     docs = documents(spark, [(None, f"so {item} then"), (None, "nothing of the kind"), (4, item), (4, "also another text")])
     kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
     assert sorted(r.text for r in kept) == ["also another text", "nothing of the kind"]
+
+
+def test_texts_stay_when_no_language_is_given(spark):
+    docs = spark.createDataFrame([(1, "plain words", None), (2, "слова", None), (3, "12 %", None), (4, None, None)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.drop_unknown_languages(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(1, None), (2, None)]

@@ -5,7 +5,8 @@ address through the words around it, so the corpus tells how much each word reve
 information it gives about an address (their pointwise mutual information over documents),
 as a share of all the information that would identify it (Sanchez and Batet, "C-sanitized:
 a privacy model for document redaction and sanitization").  Words beyond a threshold are
-hidden too.
+hidden too.  Most addresses are too rare to show such a word, so addresses of one kind, and
+e-mail addresses of one domain, also count together, as if they were one.
 """
 
 from __future__ import annotations
@@ -23,9 +24,9 @@ from plantlens.sources.sinks import workspace_path
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
-#: Words looked at on either side of an address.
+#: Words on either side of an address that tell one passage from another.
 NEAR_WORDS = 5
-#: Different passages in which a word must stand beside an address before it counts as evidence.
+#: Different passages around an address that a word's documents must show before it counts as evidence.
 PASSAGES = 3
 DISCLOSURE = 0.9
 FILTER_BITS = 1 << 24
@@ -89,35 +90,48 @@ def _word_spans(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return span_hashes(LOWER[part.data], starts, ends).view(np.int64), characters[starts], characters[ends]
 
 
-def _beside(text: str, spans: list[Span]) -> Iterator[tuple[int, int, int]]:
-    """``(address, word, passage)`` hashes for the words around each address."""
+def _names(kind: str, address: str) -> list[str]:
+    """What an address counts as: itself, its domain and its kind."""
+    if kind == "email":
+        return [f"email:{address.lower()}", f"email:{address.lower()[address.index('@'):]}", kind]
+    return [f"{kind}:{re.sub('[^0-9.]', '', address)}", kind]
+
+
+def _exposed(text: str, spans: list[Span]) -> tuple[dict[int, int], np.ndarray]:
+    """Hashes of the names of a text's addresses, each with one of the passages around them, and of
+    the text's other words."""
     part = next(text_slices(pa.array([text])))
     words, starts, ends = _word_spans(part)
     hidden = np.zeros(len(words), bool)
-    for _, a, b in spans:
-        hidden |= (starts < b) & (ends > a)
+    names = {}
     for kind, a, b in spans:
-        name = f"{kind}:{text[a:b].lower() if kind == 'email' else re.sub('[^0-9.]', '', text[a:b])}".encode()
-        address = span_hashes(np.frombuffer(name, np.uint8), np.array([0]), np.array([len(name)])).view(np.int64)[0]
         first, last = np.searchsorted(ends, a, "right"), np.searchsorted(starts, b)
+        hidden[first:last] = True
+        names |= dict.fromkeys(_names(kind, text[a:b]), (first, last))
+    passages = {}
+    for name, (first, last) in names.items():
         near = np.r_[max(0, first - NEAR_WORDS):first, last:min(len(words), last + NEAR_WORDS)]
         near = near[~hidden[near]]
-        passage = int(np.bitwise_xor.reduce(words[near] * np.arange(1, 2 * len(near), 2), initial=0))
-        yield from ((int(address), int(w), passage) for w in np.unique(words[near]))
+        data = np.frombuffer(name.encode(), np.uint8)
+        address = span_hashes(data, np.array([0]), np.array([len(data)])).view(np.int64)[0]
+        passages[int(address)] = int(np.bitwise_xor.reduce(words[near] * np.arange(1, 2 * len(near), 2), initial=0))
+    return passages, np.unique(words[~hidden])
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     spans_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-    beside_type = pa.list_(pa.struct([("address", pa.int64()), ("word", pa.int64()), ("passage", pa.int64())]))
+    names_type = pa.list_(pa.struct([("address", pa.int64()), ("passage", pa.int64())]))
     for batch in batches:
-        spans, beside = [], []
+        spans, names, words = [], [], []
         for text in batch.column(1):
             text = text.as_py() or ""
             found = find_addresses(text)
+            passages, others = _exposed(text, found) if found else ({}, [])
             spans.append([dict(zip(("kind", "start", "end"), s)) for s in found])
-            beside.append([dict(zip(("address", "word", "passage"), x)) for x in _beside(text, found)] if found else [])
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, spans_type), pa.array(beside, beside_type)],
-                                         ["doc_id", "spans", "beside"])
+            names.append([dict(zip(("address", "passage"), x)) for x in passages.items()])
+            words.append(others)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, spans_type), pa.array(names, names_type), pa.array(words, pa.list_(pa.int64()))],
+                                         ["doc_id", "spans", "names", "words"])
 
 
 def _filter(words: DataFrame) -> np.ndarray:
@@ -178,24 +192,37 @@ def _occurrences(docs: DataFrame, words: DataFrame) -> DataFrame:
     return found.join(words, "word", "left_semi").select("doc_id", "start", "end")
 
 
-def revealing_terms(spark: SparkSession, docs: DataFrame, beside: DataFrame, passages: int = PASSAGES,
+def revealing_terms(spark: SparkSession, docs: DataFrame, exposed: DataFrame, passages: int = PASSAGES,
                     disclosure: float = DISCLOSURE) -> DataFrame:
     """``(doc_id, start, end)`` of the words that disclose an address at least to the share
     ``disclosure``, wherever they stand.
 
-    ``beside (doc_id, address, word, passage)`` holds the words seen around addresses.  A
-    word needs ``passages`` different surroundings, so copies of one text prove nothing.
+    ``exposed (row, names, words)`` holds the documents with addresses: the ``address`` and
+    ``passage`` of each name, and the other words.  A word needs ``passages`` different
+    surroundings, so copies of one text prove nothing, and more of them where an address is
+    so common that some of all words would meet it by chance.
     """
-    pairs = (beside.groupBy("address", "word").agg(F.count_distinct("doc_id").alias("together"), F.count_distinct("passage").alias("passages"))
-             .where(F.col("passages") >= passages))
-    if pairs.isEmpty():
+    words = exposed.select("row", F.explode("words").alias("word"))
+    met = words.groupBy("word").agg(F.count("*").alias("met")).where(F.col("met") >= passages)
+    n_words = met.count()
+    if not n_words:
         return spark.createDataFrame([], "doc_id long, start int, end int")
     n_docs = float(max(2, docs.count()))
-    with_word = _document_counts(docs, pairs.select("word").distinct())
-    with_address = beside.groupBy("address").agg(F.count_distinct("doc_id").alias("with_address"))
+    # No word that meets all addresses together more seldom can disclose one of them.
+    with_word = (_document_counts(docs, met.select("word")).join(met, "word")
+                 .where(F.col("met") >= F.col("with_word") * (passages / n_docs) ** (1 - disclosure) * (1 - 1e-9)).select("word", "with_word"))
+    path = workspace_path(spark, "exposed_words")
+    with_word.write.parquet(path)
+    with_word = spark.read.parquet(path)
+    names = exposed.select("row", F.inline("names"))
+    pairs = (words.join(with_word, "word").join(names, "row").groupBy("address", "word")
+             .agg(F.count("*").alias("together"), F.count_distinct("passage").alias("passages"), F.first("with_word").alias("with_word"))
+             .where(F.col("passages") >= passages))
+    with_address = names.groupBy("address").agg(F.count("*").alias("with_address"))
     shared = F.log(F.col("together") * n_docs / (F.col("with_word") * F.col("with_address")))
-    terms = (pairs.join(with_word, "word").join(with_address, "address")
-             .where(shared >= disclosure * F.log(n_docs / F.col("with_address"))).where(F.col("with_address") < n_docs).select("word").distinct())
+    terms = (pairs.join(with_address, "address").where(F.col("with_address") < n_docs)
+             .where(shared >= disclosure * F.log(n_docs / F.col("with_address")))
+             .where(F.col("passages") * shared >= float(np.log(n_words))).select("word").distinct())
     path = workspace_path(spark, "revealing_terms")
     terms.write.parquet(path)
     terms = spark.read.parquet(path)
@@ -210,12 +237,13 @@ def find_private_data(spark: SparkSession, docs: DataFrame, passages: int = PASS
     """
     path = workspace_path(spark, "addresses")
     (docs.selectExpr("cast(doc_id as long) doc_id", "text")
-     .mapInArrow(_scan, f"doc_id long, spans {SPANS}, beside array<struct<address:long,word:long,passage:long>>").write.parquet(path))
+     .mapInArrow(_scan, f"doc_id long, spans {SPANS}, names array<struct<address:long,passage:long>>, words array<long>")
+     .withColumn("row", F.monotonically_increasing_id()).write.parquet(path))
     found = spark.read.parquet(path)
-    terms = revealing_terms(spark, docs, found.select("doc_id", F.inline("beside")), passages, disclosure)
+    terms = revealing_terms(spark, docs, found.where("size(names) > 0"), passages, disclosure)
     terms = terms.distinct().groupBy("doc_id").agg(F.sort_array(F.collect_list(
         F.struct(F.lit(TERM).alias("kind"), "start", "end"))).alias("terms"))
-    return found.drop("beside").join(terms, "doc_id", "left").select("doc_id", F.expr(f"""
+    return found.select("doc_id", "spans").join(terms, "doc_id", "left").select("doc_id", F.expr(f"""
         concat(spans, filter(coalesce(terms, cast(array() as {SPANS})),
                              t -> not exists(spans, s -> s.start < t.end and t.start < s.end)))""").alias("spans"))
 

@@ -40,9 +40,18 @@ def test_words_that_always_stand_beside_an_address_are_hidden(spark):
                                  "doc_id int, text string, start int, spans string")
     found = {r.doc_id: [tuple(s) for s in r.spans] for r in private_data.find_private_data(spark, docs, disclosure=0.8).collect()}
     hidden = {(i, texts[i][s[1]:s[2]].lower()) for i, spans in found.items() if i is not None for s in spans if s[0] == "term"}
-    assert {word for _, word in hidden} == {"kestrel", "reach", "or"} and (5, "kestrel") in hidden
+    assert {word for _, word in hidden} == {"é", "kestrel", "reach", "or"} and (5, "kestrel") in hidden
     assert found[None] == [("email", 0, 15)] and found[66] == found[67] == []
     clean = private_data.hide(docs, private_data.find_private_data(spark, docs, disclosure=0.8)).where("doc_id in (0, 5, 66)").orderBy("doc_id").collect()
-    assert [r.text for r in clean] == ["é number 0 [TERM] [TERM] at [EMAIL] [TERM] by post 0", "[TERM] came back", None]
+    assert [r.text for r in clean] == ["[TERM] number 0 [TERM] [TERM] at [EMAIL] [TERM] by post 0", "[TERM] came back", None]
     assert clean[0].spans == "x"
     assert private_data.find_private_data(spark, docs.limit(0)).count() == 0
+
+
+def test_words_far_from_addresses_that_each_occur_once_are_hidden(spark):
+    filler = "then came a long and quite ordinary tale of a river"
+    texts = [f"Kestrel {i} {filler} {i} write to name{i}@example.org for more {i}" for i in range(12)]
+    texts += [f"{filler} number {i} for more write to us" for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    terms = {(r.doc_id, texts[r.doc_id][s.start:s.end]) for r in private_data.find_private_data(spark, docs).collect() for s in r.spans if s.kind == "term"}
+    assert terms == {(i, "Kestrel") for i in range(12)}

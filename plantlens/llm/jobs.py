@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlens.llm import (benchmark_overlap, language_id, language_model, near_duplicates, packing, private_data, quality_network,
-                           quality_rules, token_files, toxicity)
+from plantlens.llm import (alignment, benchmark_overlap, language_id, language_model, near_duplicates, packing, private_data, quality_network,
+                           quality_rules, shingle_join, token_files, toxicity)
 from plantlens.llm.samples import id_remainder
 
 
@@ -22,6 +22,18 @@ def byte_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_tokenizer() -> str:
+    """The sentencepiece model file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def token_alignment(spark: SparkSession, base: str) -> DataFrame:
+    """How the documents' tokens of two tokenizers lie over each other, and how usual their links are."""
+    found = alignment.align_documents(spark, table(spark, base, "documents"), byte_tokenizer(), piece_tokenizer())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
+
+
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Packs the documents into training sequences of at most 2048 tokens; one row per piece."""
     return packing.pack_documents(spark, table(spark, base, "documents"), byte_tokenizer(), capacity=2048, end_id=0)
@@ -39,6 +51,11 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def similar_document_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share at least four fifths of their five-word shingles."""
+    return shingle_join.similar_documents(spark, table(spark, base, "documents"), shingle_words=5, percent=80)
+
+
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """The language of each document, from profiles of three quarters of the documents."""
     docs = table(spark, base, "documents").withColumn("held_out", id_remainder(4) == 2)

@@ -16,7 +16,7 @@ from math import log
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlens.llm.benchmark_overlap import shingles
@@ -26,7 +26,9 @@ from plantlens.sources.sinks import workspace_path
 
 #: Shingles of so many documents are frequent; of these at most ``MOST_FREQUENT`` are sent to
 #: the tasks (8 bytes each), and the least frequent of them count as rare if there are more.
-FREQUENT, MOST_FREQUENT = 64, 1_000_000
+FREQUENT, MOST_FREQUENT = 32, 1_000_000
+#: Frequent shingles are sought in so many times the length of a prefix, as they make it longer.
+SOUGHT = 1.5
 #: Sizes of similar sets lie in the same or in neighbouring bands, each 1.3 times the last.
 BAND = 1.3
 CLASS_SHINGLES = 4
@@ -45,58 +47,54 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(every[a:b - size + 1]) if b - a >= size else shingles(words[a:b], b - a) + np.uint64(b - a) if b > a else every[:0]
 
 
-def prefix(tokens: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, bool]:
-    """Keys of a set that every set as similar as ``percent`` shares one of, and whether they are single shingles."""
+def prefix(tokens: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Keys of a set, of which it shares one with every set as similar as ``percent``; whether
+    they are in the first part, which is enough for sets that are no smaller; and whether all
+    are single shingles."""
     n = len(tokens)
-    missed = n - -(-n * percent // 100)
+    missed, fewer = n - -(-n * percent // 100), n - -(-2 * n * percent // (100 + percent))
     if n * 100 // percent == n:  # only an equal set is similar
-        return tokens[:0], True
+        return tokens[:0], common[:0], True
     rare = tokens[~common]
     if len(rare) > missed:
-        return rare[:missed + 1], True
-    keys, rest, band = [rare], tokens[common], int(log(n) / log(BAND))
+        return rare[:missed + 1], np.arange(missed + 1) <= fewer, True
+    keys, first, rest, band = [rare], [np.arange(len(rare)) <= fewer], tokens[common], int(log(n) / log(BAND))
     for scheme in (band, band + 1):
         classes = rest % np.uint64(max(1, int(BAND ** scheme) // CLASS_SHINGLES))
         order = np.lexsort((rest, classes))
         classes, ranked = classes[order], rest[order]
         # Each shingle but the first of its class takes one off what may be missed.
-        again = np.append(False, classes[1:] == classes[:-1])
-        end = int(np.searchsorted(np.cumsum(again), missed + 1 - len(rare))) + 1
+        spent = len(rare) + np.cumsum(np.append(False, classes[1:] == classes[:-1]))
+        end = int(np.searchsorted(spent, missed + 1)) + 1
+        early = int(np.searchsorted(spent, fewer + 1)) + 1 if len(rare) <= fewer else 0
         classes, ranked = classes[:end], ranked[:end]
         step = 1
         while (same := np.flatnonzero(classes[step:] == classes[:-step])).size:
             keys.append(mix(ranked[same] * np.uint64(3) + mix(ranked[same + step] + np.uint64(scheme))))
+            first.append(same + step < early)
             step += 1
-    return np.concatenate(keys), False
+    return np.concatenate(keys), np.concatenate(first), False
 
 
 def _signed(values: np.ndarray) -> pa.Array:
-    return pa.array(values.view(np.int64))
+    """Keys of 48 bits; two that fall together only add a comparison."""
+    return pa.array((values >> np.uint64(16)).view(np.int64))
 
 
 def _set_key(tokens: np.ndarray) -> int:
     return xxhash.xxh64_intdigest(tokens.tobytes()) - 2 ** 63
 
 
-def _keys(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """``(key, owner, n, single)``: the prefix keys of every document's set."""
+def _frequent(docs: DataFrame, size: int, percent: int) -> np.ndarray:
+    """The frequent ones of the shingles that prefixes begin with."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), 1000):
-                found = [(*prefix(s, np.isin(s, frequent, assume_unique=True), percent), _set_key(s), len(s))
-                         for s in shingle_sets(batch.column(0).slice(first, 1000), size)]
-                count = [len(keys) for keys, *_ in found]
-                each = lambda i, kind: pa.array(np.repeat(np.array([f[i] for f in found], kind), count))
-                yield pa.RecordBatch.from_arrays([_signed(np.concatenate([keys for keys, *_ in found])), each(2, np.int64), each(3, np.int32), each(1, bool)],
-                                                 ["key", "owner", "n", "single"])
+                sets = shingle_sets(batch.column(0).slice(first, 1000), size)
+                found = [s[:int(SOUGHT * (len(s) - -(-len(s) * percent // 100) + 1))] for s in sets]
+                yield pa.RecordBatch.from_arrays([_signed(np.concatenate(found))], ["key"])
 
-    return docs.select("text").mapInArrow(run, "key long, owner long, n int, single boolean")
-
-
-def _frequent(docs: DataFrame, size: int, percent: int) -> np.ndarray:
-    """The frequent ones of the shingles that prefixes begin with."""
-    counts = _keys(docs, size, percent, np.zeros(0, np.uint64)).groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= FREQUENT)
-    counts = counts.persist()
+    counts = docs.select("text").mapInArrow(run, "key long").groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= FREQUENT).persist()
     left, least = MOST_FREQUENT, FREQUENT
     for power, number in sorted(counts.groupBy(F.floor(F.log2("n")).alias("power")).agg(F.count("*")).collect(), reverse=True):
         left -= number
@@ -105,7 +103,27 @@ def _frequent(docs: DataFrame, size: int, percent: int) -> np.ndarray:
             break
     found = counts.where(F.col("n") >= least).select("key").toArrow().column(0).to_numpy()
     counts.unpersist()
-    return np.sort(found.view(np.uint64))
+    return np.sort(found)
+
+
+def _keys(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
+    """``(key, owner, n, first, place)``: the prefix keys of every document's set, and whether they
+    are in its first part.  ``place`` is a key's rank in a set that has single shingles only, else null."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(0, len(batch), 1000):
+                sets = list(shingle_sets(batch.column(0).slice(row, 1000), size))
+                every = (np.concatenate(sets) >> np.uint64(16)).view(np.int64)
+                at = np.minimum(np.searchsorted(frequent, every), max(len(frequent) - 1, 0))
+                common = np.split(frequent[at] == every if len(frequent) else np.zeros(len(every), bool), np.cumsum([len(s) for s in sets])[:-1])
+                found = [prefix(*both, percent) for both in zip(sets, common)]
+                count = [len(keys) for keys, *_ in found]
+                place = np.concatenate([np.arange(1, n + 1) if single else np.zeros(n, int) for n, (*_, single) in zip(count, found)])
+                owner, n = (np.repeat(np.array(list(map(of, sets)), np.int64), count) for of in (_set_key, len))
+                yield pa.RecordBatch.from_arrays([_signed(np.concatenate([keys for keys, *_ in found])), pa.array(owner), pa.array(n.astype(np.int32)),
+                                                  pa.array(np.concatenate([first for _, first, _ in found])), pa.array(place.astype(np.int32), mask=place == 0)], ["key", "owner", "n", "first", "place"])
+
+    return docs.select("text").mapInArrow(run, "key long, owner long, n int, first boolean, place int")
 
 
 def _similar(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -142,35 +160,59 @@ def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _links(spark: SparkSession, sets: DataFrame, met: DataFrame, percent: int) -> DataFrame:
-    """Links ``(u, v)`` that connect all similar sets among those that share keys in ``met``.
+def _near_size(a: Column, b: Column, percent: int) -> Column:
+    return F.greatest(a["n"], b["n"]) * percent <= F.least(a["n"], b["n"]) * 100
+
+
+def _early(a: Column, b: Column) -> Column:
+    """Whether a key of two sets ``(owner, n, first)`` is in the first part of the smaller one."""
+    return F.when((a["n"] < b["n"]) | (a["n"] == b["n"]) & (a["owner"] < b["owner"]), a["first"]).otherwise(b["first"])
+
+
+def _close_pairs(met: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(u, v)`` of sets that share enough keys to be similar.
+
+    Of two sets with single shingles only, one's prefix ends first.  Up to there all shared
+    shingles are known; beyond, there are no more than either set has left.
+    """
+    a, b = F.col("a"), F.col("b")
+    pairs = (met.select("members", F.explode("members").alias("a"))
+             .select("a", F.explode(F.filter("members", lambda b: (b["owner"] > F.col("a.owner")) & _near_size(F.col("a"), b, percent))).alias("b")))
+    pairs = pairs.groupBy(a["owner"].alias("u"), b["owner"].alias("v"), a["n"].alias("n"), b["n"].alias("m")).agg(
+        F.count("*").alias("shared"), F.max(_early(a, b)).alias("early"), F.max(a["place"]).alias("i"), F.max(b["place"]).alias("j"))
+    rest = lambda n: F.ceil(n * percent / 100) - 1
+    n, m = F.col("n"), F.col("m")
+    most = F.col("shared") + F.greatest(F.least(rest(n), m - F.col("j")), F.least(rest(m), n - F.col("i")))
+    return pairs.where("early").where(F.col("i").isNull() | F.col("j").isNull() | (most * (100 + percent) >= (n + m) * percent)).select("u", "v")
+
+
+def _links_by_groups(spark: SparkSession, sets: DataFrame, links: DataFrame, met: DataFrame, percent: int) -> DataFrame:
+    """Adds links that connect all similar sets among those that share keys in ``met (key, own)``.
 
     First each set is compared with one other only, the chosen one of most of its keys, and
-    linked sets form groups; this repeats while it links many.  Then all pairs of different
-    groups that share keys, and enough of them to be similar, are compared.
+    linked sets form groups; this repeats until it links few more, or few pairs of different
+    groups share keys.  Then those pairs are compared.
     """
-    fits = F.greatest("n", "m") * percent <= F.least("n", "m") * 100
-    links, grouped, turn = None, met.withColumn("group", F.col("owner")), 0
+    turn, rows, a, b = 0, met.count(), F.col("own"), F.col("other")
     while True:
         turn += 1
-        chosen = grouped.groupBy("key").agg(F.min(F.struct(F.xxhash64("group", F.lit(turn)).alias("draw"), F.col("owner").alias("u"),
-                                                           F.col("n").alias("m"), F.col("group").alias("other"))).alias("c")).select("key", "c.*")
-        pairs = grouped.join(chosen, "key").where(F.col("group") != F.col("other")).where(fits).groupBy("owner", "u").count()
-        pairs = pairs.groupBy("owner").agg(F.max_by("u", F.struct("count", "u")).alias("u")).select("u", F.col("owner").alias("v"))
-        found = _stored(spark, _similar(sets, pairs, percent), "similar_sets")
-        links = found if links is None else links.union(found)
         groups = connected_components(spark, links)
-        grouped = met.join(groups.withColumnRenamed("node", "owner"), "owner", "left").withColumn("group", F.coalesce("component", "owner")).drop("component")
-        several = grouped.groupBy("key").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a <> b").select("key")
-        grouped = _stored(spark, grouped.join(several, "key"), "open_keys")
-        if found.count() * 50 <= sets.count():
+        grouped = met.join(groups, F.col("own.owner") == F.col("node"), "left").select("key", "own", F.coalesce("component", "own.owner").alias("group"))
+        sizes = grouped.groupBy("key", "group").count().groupBy("key").agg(((F.sum("count") * F.sum("count") - F.sum(F.col("count") ** 2)) / 2).alias("open"))
+        grouped = _stored(spark, grouped.join(sizes.where("open > 0"), "key"), "open_keys")
+        left = grouped.groupBy("key").agg(F.first("open").alias("open")).agg(F.sum("open")).first()[0] or 0
+        if left <= rows or turn > 1 and found.count() * 50 <= sets.count():
             break
-    other = grouped.select("key", F.col("owner").alias("u"), F.col("n").alias("m"), F.col("single").alias("other_single"), F.col("group").alias("other"))
-    least = F.ceil(F.greatest("n", "m") * percent / 100) - 1  # what the prefixes leave out at most
-    enough = (F.col("shared") + least) * (100 + percent) >= (F.col("n") + F.col("m")) * percent
-    pairs = (grouped.join(other, "key").where((F.col("u") < F.col("owner")) & (F.col("group") != F.col("other"))).where(fits)
-             .groupBy("u", F.col("owner").alias("v"), "n", "m", (F.col("single") & F.col("other_single")).alias("singles")).agg(F.count("*").alias("shared"))
-             .where(~F.col("singles") | enough).select("u", "v"))
+        chosen = grouped.groupBy("key").agg(F.min(F.struct(F.xxhash64("group", F.lit(turn)).alias("draw"), F.col("own").alias("other"),
+                                                           F.col("group").alias("other_group"))).alias("c")).select("key", "c.other", "c.other_group")
+        pairs = (grouped.join(chosen, "key").where((F.col("group") != F.col("other_group")) & _near_size(a, b, percent) & _early(a, b))
+                 .groupBy(a["owner"].alias("v"), b["owner"].alias("u")).count())
+        pairs = pairs.groupBy("v").agg(F.max_by("u", F.struct("count", "u")).alias("u"))
+        found = _stored(spark, _similar(sets, pairs, percent), "similar_sets")
+        links = links.union(found)
+    other = grouped.select("key", F.col("own").alias("other"), F.col("group").alias("other_group"))
+    pairs = (grouped.join(other, "key").where((a["owner"] < b["owner"]) & (F.col("group") != F.col("other_group")) & _near_size(a, b, percent) & _early(a, b))
+             .select(a["owner"].alias("u"), b["owner"].alias("v")).distinct())
     return links.union(_stored(spark, _similar(sets, pairs, percent), "similar_sets"))
 
 
@@ -199,11 +241,19 @@ def similar_documents(spark: SparkSession, docs: DataFrame, shingle_words: int =
 
     rows = _stored(spark, docs.mapInArrow(describe, "doc_id long, text_key long, n_shingles long, owner long"), "set_keys")
     keys = _keys(docs, shingle_words, percent, _frequent(docs, shingle_words, percent))
-    repeated = keys.groupBy("key").agg(F.min("owner").alias("a"), F.max("owner").alias("b")).where("a <> b").select("key")
-    met = _stored(spark, keys.join(repeated, "key").distinct(), "shared_keys")
-    texts = rows.join(met.select("owner").distinct(), "owner").groupBy("owner").agg(F.min("text_key").alias("text_key"))
+    repeated = keys.groupBy("key").agg(F.count("*").alias("times")).where("times > 1")
+    # A key that very many sets have is stored in several rows.
+    part = F.expr("pmod(xxhash64(owner), ceil(times / 1000))").alias("part")
+    met = (keys.join(repeated, "key").groupBy("key", "times", part).agg(F.collect_set(F.struct("owner", "n", "first", "place")).alias("members"))
+           .where((F.size("members") > 1) | (F.col("times") > FREQUENT)).drop("part"))
+    met = _stored(spark, met, "shared_keys")
+    few, many = met.where(F.col("times") <= FREQUENT), met.where(F.col("times") > FREQUENT).select("key", F.explode("members").alias("own"))
+    pairs = _stored(spark, _close_pairs(few, percent), "close_pairs")
+    compared = pairs.select(F.col("u").alias("owner")).union(pairs.select("v")).union(many.select("own.owner")).distinct()
+    texts = rows.join(compared, "owner").groupBy("owner").agg(F.min("text_key").alias("text_key"))
     sets = docs.join(texts, "text_key").dropDuplicates(["owner"]).select("owner", "text").mapInArrow(whole, "owner long, tokens binary")
-    links = _links(spark, _stored(spark, sets, "shingle_sets"), met, percent)
+    sets = _stored(spark, sets, "shingle_sets")
+    links = _links_by_groups(spark, sets, _stored(spark, _similar(sets, pairs, percent), "similar_sets"), many, percent)
     groups = connected_components(spark, links).withColumnRenamed("node", "owner")
     rows = rows.join(groups, "owner", "left").withColumn("group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "owner")))
     least = rows.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantlens.functions.chemistry import removal_efficiency
+from plantlens.operators.complete import complete_rows
 from plantlens.settings import BREACH_LIMIT_N, DENSE_LAGS, HORIZONS, INFLUENTS, SPARSE_LAGS
 
 TARGET, PAIRED = "n_out", "n_in"
@@ -52,7 +53,7 @@ def nowcast_frame(clean: DataFrame, target: str = TARGET, paired: str = PAIRED,
                           *[c for c in extra if c not in INFLUENTS], *[v.alias(k) for k, v in cols.items()])
     framed = framed.withColumn(f"y_roll{lags}", mean_of([f"y_lag{k}" for k in ks]))
     feats = nowcast_columns(target, paired, lags)
-    return framed.dropna(subset=feats + ["label"]).select(
+    return complete_rows(framed, feats + ["label"]).select(
         *keys, "obs_date", "label", *feats, *[c for c in extra if c not in INFLUENTS])
 
 
@@ -80,7 +81,7 @@ def horizon_frame(clean: DataFrame, horizons=HORIZONS, target: str = TARGET, pai
                           *[v.alias(k) for k, v in cols.items()], leads.alias("_leads"))
     framed = framed.withColumn(f"y_roll{lags}", mean_of([f"y_lag{k}" for k in ks]))
     feats = horizon_columns(lags)
-    out = framed.dropna(subset=feats).select(*keys, "obs_date", *feats, F.inline("_leads"))
+    out = complete_rows(framed, feats).select(*keys, "obs_date", *feats, F.inline("_leads"))
     return out.where(F.col("label").isNotNull()).select(
         *keys, "obs_date", "label", *feats, "horizon", "label_date")
 
@@ -147,7 +148,7 @@ def onset_frame(clean: DataFrame, horizon: int = 5, limit: float = BREACH_LIMIT_
     feats = onset_columns(lags)
     required = [c for c in feats if c != "removal_lag1"] + ["_ahead"]
     extra = [F.col("_ahead").alias("value_ahead")] if keep_value else []
-    return framed.dropna(subset=required).select(
+    return complete_rows(framed, required).select(
         *keys, "obs_date", *feats, breach("_ahead", limit).alias("label"),
         (F.col("y_lag1") <= F.lit(float(limit))).alias("prev_compliant"), *extra)
 
@@ -160,7 +161,7 @@ def sparse_lag_frame(clean: DataFrame, lags=SPARSE_LAGS, limit: float | None = B
     Rows with a null in the chosen features are dropped first, so lags count complete
     rows; then rows lacking any lag are dropped.
     """
-    complete = clean.dropna(subset=list(features) + [target])
+    complete = complete_rows(clean, [*features, target])
     w = by_day(keys)
     prev = w.rowsBetween(-roll, -1)
     roll_mean = F.when(F.count(target).over(prev) >= min_roll, F.avg(target).over(prev))
@@ -171,7 +172,7 @@ def sparse_lag_frame(clean: DataFrame, lags=SPARSE_LAGS, limit: float | None = B
     if limit is not None:
         framed = framed.withColumns({f"flag_lag{k}": breach(f"y_lag{k}", limit) for k in lags})
         out_cols += [f"flag_lag{k}" for k in lags]
-    return framed.dropna(subset=out_cols).select(*keys, "obs_date", "label", *out_cols)
+    return complete_rows(framed, out_cols).select(*keys, "obs_date", "label", *out_cols)
 
 
 def breach_states(clean: DataFrame, limit: float = BREACH_LIMIT_N, target: str = TARGET,

@@ -3,7 +3,7 @@
 Rules run on the latest load of each sheet line, in this order:
 
 1. ``null_date`` and ``repeat_marker``: no date, or a second same-day sample marked ``(2)``;
-2. ``bad_date``: the text is not a valid day-first date;
+2. ``bad_date``: the text is not a valid day-first date, or a placeholder before the first sampling day;
 3. ``missing_measure``: a required measure is missing (after parsing, or on the raw
    text in the reported profile);
 4. ``flow_range``, ``zero_value``, ``effluent_cap``, ``influent_cap``: open plausibility
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from plantlens.functions.calendar import annual_harmonics
 from plantlens.functions.parsing import parse_date, parse_number
 from plantlens.settings import (
-    CANONICAL, CONCENTRATIONS, EFFLUENTS, FLOW, INFLUENTS, MEASURES, RAW_MEASURES, REPORTED,
-    SPARSE, Bounds, CleaningProfile,
+    CANONICAL, CONCENTRATIONS, EFFLUENTS, FIRST_DAY, FLOW, INFLUENTS, MEASURES, RAW_MEASURES, REPORTED,
+    SINGLE_TARGET, SPARSE, Bounds, CleaningProfile,
 )
 
 RULES = ("null_date", "repeat_marker", "bad_date", "missing_measure", "flow_range",
@@ -82,14 +82,14 @@ def rule_failures(profile: CleaningProfile, bounds: Bounds) -> list[tuple[str, C
     rules = [
         ("null_date", F.col("raw_date").isNull()),
         ("repeat_marker", F.col("raw_date").endswith(REPEAT_MARKER)),
-        ("bad_date", F.col("obs_date").isNull()),
+        ("bad_date", F.coalesce(F.col("obs_date") < F.lit(FIRST_DAY), F.lit(True))),
         ("missing_measure", missing),
     ]
     if profile.flow_range:
         rules.append(("flow_range", _fails_bounds([FLOW], bounds)))
     if profile.zero_rule:
         zero = F.lit(False)
-        for m in CONCENTRATIONS:
+        for m in (c for c in CONCENTRATIONS if c in profile.required):
             zero = zero | F.coalesce(F.col(m) == 0, F.lit(False))
         rules.append(("zero_value", zero))
     rules.append(("effluent_cap", _fails_bounds(profile.capped_effluents, bounds)))
@@ -125,6 +125,26 @@ def clean_measurements(latest: DataFrame, bounds: Bounds, profile: CleaningProfi
                                                         "sin_year", "cos_year")
 
 
+def clean_by_target(latest: DataFrame, bounds: Bounds, profiles: dict[str, CleaningProfile] = SINGLE_TARGET,
+                    keys=("plant_id",)) -> DataFrame:
+    """``(keys..., target, obs_date, influents..., y, x)``: a daily frame for each effluent.
+
+    A sheet line counts for every target whose profile it passes, so other effluents and the
+    flow don't matter.  ``y`` is the target and ``x`` its own influent.  All targets come from
+    one scan: a line is repeated once per target that it serves, and averaged by day.
+    """
+    parsed = parse_rows(latest.select(*keys, "raw_date", *MEASURES), CANONICAL, MEASURES)
+    served = []
+    for target, profile in profiles.items():
+        fails = F.lit(False)
+        for _, fail in rule_failures(profile, bounds):
+            fails = fails | fail
+        served.append(F.when(~fails, F.struct(F.lit(target).alias("target"), F.col(target).alias("y"),
+                                              F.col(target.replace("_out", "_in")).alias("x"))))
+    rows = parsed.select(*keys, "obs_date", *INFLUENTS, F.inline(F.array_compact(F.array(*served))))
+    return daily_mean(rows, [*INFLUENTS, "y", "x"], [*keys, "target"])
+
+
 def quarantine(latest: DataFrame, bounds: Bounds, profile: CleaningProfile = CANONICAL) -> DataFrame:
     """Every rejected sheet line with the first rule it fails."""
     parsed = parse_rows(latest.select("source_file", "line_no", "plant_id", "raw_date", *MEASURES),
@@ -188,6 +208,6 @@ def operational_daily(latest: DataFrame, bounds: Bounds, hrt_range=(0.1, 10.0),
 
 __all__ = [
     "RULES", "CASCADE_STEPS", "parse_rows", "rule_failures", "first_failed_rule", "passing_rows",
-    "daily_mean", "clean_measurements", "quarantine", "cleaning_cascade", "operational_daily",
+    "daily_mean", "clean_measurements", "clean_by_target", "quarantine", "cleaning_cascade", "operational_daily",
     "EFFLUENTS",
 ]

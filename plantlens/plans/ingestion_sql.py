@@ -4,7 +4,7 @@ Each constant states in plain SQL what the job of the same name returns, over vi
 named after the lab tables.  Tests run them in DuckDB and compare with the Spark jobs.
 """
 
-from plantlens.settings import CONCENTRATIONS, INFLUENTS, MEASURES, RAW_MEASURES
+from plantlens.settings import CONCENTRATIONS, FIRST_DAY, INFLUENTS, MEASURES, RAW_MEASURES
 
 
 def _num(col: str, junk_zero: bool = False) -> str:
@@ -62,7 +62,7 @@ def _daily(where_missing: str, junk_zero: bool) -> str:
 daily as (
   select plant_id, obs_date, {avgs}
   from parsed
-  where raw_date is not null and not ends_with(raw_date, '(2)') and obs_date is not null
+  where raw_date is not null and not ends_with(raw_date, '(2)') and obs_date >= date '{FIRST_DAY}'
     and not ({where_missing}) and {_FLOW} and not ({_ZERO}) and {_EFF_CAPS} and {_INF_CAPS}
   group by plant_id, obs_date
 )
@@ -104,7 +104,7 @@ select source_file, line_no, plant_id, raw_date, rule from (
   select *, case
     when raw_date is null then 'null_date'
     when ends_with(raw_date, '(2)') then 'repeat_marker'
-    when obs_date is null then 'bad_date'
+    when obs_date is null or obs_date < date '{FIRST_DAY}' then 'bad_date'
     when {_MISSING} then 'missing_measure'
     when not {_FLOW} then 'flow_range'
     when {_ZERO} then 'zero_value'
@@ -118,7 +118,7 @@ CLEANING_CASCADE_SQL = f"""with {LATEST_CTE.strip()},
 tagged as (
   select plant_id, obs_date, case
     when raw_date is null or ends_with(raw_date, '(2)') then 2
-    when obs_date is null or not raw_complete then 3
+    when obs_date is null or obs_date < date '{FIRST_DAY}' or not raw_complete then 3
     when not {_FLOW} then 4
     when {_ZERO} then 5
     when not ({_EFF_CAPS}) then 6

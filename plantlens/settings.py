@@ -34,6 +34,8 @@ DENSE_LAGS = 10
 SPARSE_LAGS = (1, 2, 3, 5, 7, 10)
 HORIZONS = (1, 2, 3, 5, 7, 10)
 BREACH_LIMIT_N = 15.0
+# No plant was sampled before this day; earlier dates such as 1.1.1900 are placeholders.
+FIRST_DAY = _dt.date(2014, 1, 1)
 
 RAW_COLUMNS = (
     "source_file", "line_no", "plant_id", "loaded_at", "raw_date",
@@ -77,7 +79,8 @@ class CleaningProfile:
 
     ``junk`` is ``"null"`` or ``"zero"``: what unparseable text becomes.  ``raw_required``
     checks completeness on the raw text before parsing (the reported profile);
-    otherwise completeness is checked on the parsed values of ``required``.
+    otherwise completeness is checked on the parsed values of ``required``.  The zero rule
+    concerns the concentrations among ``required``.
     """
 
     name: str
@@ -91,6 +94,8 @@ class CleaningProfile:
 
 
 CANONICAL = CleaningProfile("canonical")
+SINGLE_TARGET = {t: CleaningProfile(f"single_target_{t}", required=INFLUENTS + (t,), flow_range=False,
+                                    capped_effluents=(t,)) for t in EFFLUENTS}
 REPORTED = CleaningProfile("reported", required=CONCENTRATIONS, raw_required=True, junk="zero")
 OPERATIONAL = CleaningProfile("operational", required=(), zero_rule=False)
 PROFILES = {p.name: p for p in (CANONICAL, REPORTED, OPERATIONAL)}

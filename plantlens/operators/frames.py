@@ -63,10 +63,12 @@ def horizon_columns(lags: int = DENSE_LAGS):
 
 
 def horizon_frame(clean: DataFrame, horizons=HORIZONS, target: str = TARGET, paired: str = PAIRED,
-                  lags: int = DENSE_LAGS, keys=("plant_id",)) -> DataFrame:
+                  lags: int = DENSE_LAGS, keys=("plant_id",), open_days: bool = False) -> DataFrame:
     """Lags 0..lags-1, the rolling mean of the current and previous values, and the
     label ``h`` rows ahead, one row per origin day and horizon.
 
+    Days whose label is still unknown are left out, or kept with a null label if ``open_days``.
+
     All leads are computed in the same window pass and then unrolled into rows, so the
     frame for every horizon costs one sort per plant.
     """
@@ -82,7 +84,7 @@ def horizon_frame(clean: DataFrame, horizons=HORIZONS, target: str = TARGET, pai
     framed = framed.withColumn(f"y_roll{lags}", mean_of([f"y_lag{k}" for k in ks]))
     feats = horizon_columns(lags)
     out = complete_rows(framed, feats).select(*keys, "obs_date", *feats, F.inline("_leads"))
-    return out.where(F.col("label").isNotNull()).select(
+    return (out if open_days else out.where(F.col("label").isNotNull())).select(
         *keys, "obs_date", "label", *feats, "horizon", "label_date")
 
 

@@ -62,6 +62,16 @@ def centered_moments(df: DataFrame, features, label: str = "label", keys=("plant
         *keys, "n", F.array(*[F.col(f"_m{i}") for i in range(k)]).alias("means"), F.col("_g").alias("gram"))
 
 
+def some_moments(moments: DataFrame, features, chosen, keys=("plant_id",)) -> DataFrame:
+    """The moments of the ``chosen`` features only, so that one pass over the rows serves several models."""
+    k = len(features) + 1
+    place = {pair: i for i, pair in enumerate(zip(*np.triu_indices(k)))}
+    kept = sorted(list(features).index(f) for f in chosen) + [k - 1]
+    pick = lambda name, places: F.array(*[F.col(name)[int(i)] for i in places]).alias(name)
+    return moments.select(*keys, "n", pick("means", kept),
+                          pick("gram", [place[a, b] for i, a in enumerate(kept) for b in kept[i:]]))
+
+
 def _solve(a, xy, ridge: float, rcond: float):
     if ridge > 0:
         return np.linalg.solve(a + ridge * np.eye(len(xy)), xy)
@@ -72,10 +82,11 @@ def _solve(a, xy, ridge: float, rcond: float):
 
 
 def solve_models(moments: DataFrame, features, ridge: float = 0.0, min_rows: int | None = None,
-                 rcond: float = 1e-12, keys=("plant_id",)) -> DataFrame:
+                 rcond: float = 1e-12, keys=("plant_id",), standardized: bool = False) -> DataFrame:
     """Coefficients per group: minimum-norm least squares (``ridge = 0``) or ridge with an
     unpenalised intercept.  One row per group and feature, plus the intercept, with the
-    population SD of each feature over the fitted rows."""
+    population SD of each feature over the fitted rows.  With ``standardized`` the norm is that
+    of the coefficients of z-scores; what is returned still applies to the features as they are."""
     p = len(features)
     min_rows = p + 1 if min_rows is None else min_rows
     names = list(features)
@@ -93,8 +104,10 @@ def solve_models(moments: DataFrame, features, ridge: float = 0.0, min_rows: int
                 full[np.triu_indices(p + 1)] = np.asarray(r["gram"], dtype=float)
                 full = full + np.triu(full, 1).T
                 means = np.asarray(r["means"], dtype=float)
-                coef = _solve(full[:p, :p], full[:p, p], ridge, rcond)
                 sd = np.sqrt(np.maximum(np.diag(full)[:p], 0.0) / r["n"])
+                varies = standardized & (sd > 1e-12 * np.abs(means[:p]))
+                unit = np.where(varies, sd, 1.0)
+                coef = _solve(full[:p, :p] / np.outer(unit, unit), full[:p, p] / unit, ridge, rcond) / unit
                 intercept = means[p] - float(means[:p] @ coef)
                 head = {k: r[k] for k in keys}
                 for f, c, s in zip(names, coef, sd):

@@ -22,7 +22,7 @@ def _date(col: str) -> str:
             f"then cast(try_strptime({t}, '%d.%m.%Y') as date) end")
 
 
-def _bound(col: str) -> str:
+def within_bounds(col: str) -> str:
     lo = f"(select lower_open from parameter_limits where measure = '{col}')"
     hi = f"(select upper_open from parameter_limits where measure = '{col}')"
     return f"(({lo} is null or {col} > {lo}) and ({hi} is null or {col} < {hi}))"
@@ -49,9 +49,9 @@ parsed as (
 
 
 _ZERO = " or ".join(f"coalesce({m} = 0, false)" for m in CONCENTRATIONS)
-_EFF_CAPS = " and ".join(f"coalesce({_bound(m)}, false)" for m in ("cod_out", "bod5_out"))
-_INF_CAPS = " and ".join(f"coalesce({_bound(m)}, false)" for m in INFLUENTS)
-_FLOW = f"coalesce({_bound('q_flow')}, false)"
+_EFF_CAPS = " and ".join(f"coalesce({within_bounds(m)}, false)" for m in ("cod_out", "bod5_out"))
+_INF_CAPS = " and ".join(f"coalesce({within_bounds(m)}, false)" for m in INFLUENTS)
+_FLOW = f"coalesce({within_bounds('q_flow')}, false)"
 _MISSING = " or ".join(f"{m} is null" for m in MEASURES)
 
 
@@ -69,6 +69,9 @@ daily as (
 """
 
 
+# The latest load of every sheet line with its parsed cells.
+PARSED_CTES = f"with {LATEST_CTE.strip()},\n{_parsed_cte(False).strip()}\n"
+
 # The canonical cleaned daily frame as a CTE named ``clean`` (frame C).
 CLEAN_CTE = _daily(_MISSING, False) + """, clean as (
   select *, sin(2 * pi() * dayofyear(obs_date) / 365.25) as sin_year,

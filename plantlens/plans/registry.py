@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantlens.operators import profile
 from plantlens.plans.inputs import breach_limit, clean_daily
 from plantlens.sources.tables import load_bounds, read_table
 
@@ -47,3 +48,27 @@ def plant_registry_report(spark: SparkSession, base: str) -> DataFrame:
         "n_removal_pct", "breach_rate", "process_plants",
         (F.col("n_removal_pct") - F.col("_proc_removal")).alias("removal_vs_process"),
         (F.col("breach_rate") - F.col("_proc_breach")).alias("breach_rate_vs_process"))
+
+
+def fleet_seasonal_report(spark: SparkSession, base: str, significance: float = 0.05) -> DataFrame:
+    """Whether removal drops in summer across the fleet, per treatment process and per country.
+
+    Each plant counts once per parameter: by its drop in percentage points and by whether the
+    rank-sum test of its days calls the seasons different.  Plants that the registry lacks
+    count for the fleet only.
+    """
+    clean, bounds = clean_daily(spark, base), load_bounds(spark, base)
+    one = [*KEYS, "parameter"]
+    season = lambda name: F.max(F.when(F.col("season") == name, F.col("removal_pct")))
+    drops = profile.seasonal_contrast(clean, bounds).groupBy(*one).agg(
+        (season("rest") - season("summer")).alias("drop"), F.count("*").alias("seasons")).where("seasons = 2")
+    tests = profile.mann_whitney_summer(clean).select(*one, "p")
+    plants = read_table(spark, base, "plants").dropDuplicates(KEYS).select(*KEYS, F.array(*[
+        F.struct(F.lit(c).alias("group_type"), F.col(c).alias("group_value")) for c in ("process_type", "country_code")]).alias("groups"))
+    fleet = F.array(F.struct(F.lit("fleet").alias("group_type"), F.lit("all").alias("group_value")))
+    counted = drops.join(tests, one, "left").join(plants, KEYS, "left").select(
+        "parameter", "drop", (F.col("p") < significance).alias("differs"),
+        F.inline(F.when(F.col("groups").isNull(), fleet).otherwise(F.concat(fleet, "groups"))))
+    return counted.groupBy("parameter", "group_type", "group_value").agg(
+        F.count("*").alias("n_plants"), F.count_if(F.col("differs") & (F.col("drop") > 0)).alias("n_worse"),
+        F.count_if(F.col("differs") & (F.col("drop") < 0)).alias("n_better"), F.median("drop").alias("median_drop"))

@@ -10,8 +10,8 @@ by its stem.  A logistic regression weighs what both say about a text.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -27,6 +27,7 @@ ORDER = 5
 TEXTS_PER_LABEL = 4000
 #: Uses of a word that count as seen before any text, shared out as the classes are.
 PRIOR_USES = 3
+WORDS_AT_ONCE = 50_000
 _EDGE = 0x20
 _Letters = tuple[np.ndarray, np.ndarray]
 
@@ -71,26 +72,47 @@ def shared_backoff(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return chance
 
 
-def count_uses(texts: pd.Series) -> Counter:
-    """In front of how many different words each word stands; so copies of a text add nothing."""
-    uses, seen = Counter(), set()
-    for text in texts:
-        words = text.encode().lower().split()
-        new = {pair for pair in zip(words, [*words[1:], b""]) if hash(pair) not in seen}
-        seen.update(map(hash, new))
-        uses.update(word for word, _ in new)
-    return uses
+@dataclass(frozen=True)
+class Spellings:
+    """Distinct words: their sorted hashes, and their bytes one after another."""
+
+    words: np.ndarray
+    data: np.ndarray
+    lengths: np.ndarray
+
+
+def spellings(texts: pd.Series) -> Spellings:
+    """The words of all texts, A-Z in lower case."""
+    known = Spellings(np.zeros(0, np.uint64), np.zeros(0, np.uint8), np.zeros(0, np.int64))
+    for part in text_slices(pa.array(texts, pa.string())):
+        data, (starts, ends, _) = LOWER[part.data], word_bounds(part)
+        words, first = np.unique(span_hashes(data, starts, ends), return_index=True)
+        new = first[_place(known.words, words) == len(known.words)]
+        lengths = np.append(known.lengths, (ends - starts)[new])
+        data = np.append(known.data, data[spread(starts[new], (ends - starts)[new])])
+        words = np.append(known.words, span_hashes(LOWER[part.data], starts[new], ends[new]))
+        order = np.argsort(words)
+        known = Spellings(words[order], data[spread((np.cumsum(lengths) - lengths)[order], lengths[order])], lengths[order])
+    return known
 
 
 class ToxicWords:
-    """How much likelier words are in toxic than in ordinary texts, as a sum of logarithms."""
-
-    def __init__(self, ordinary: Counter, toxic: Counter):
-        words = sorted(set(ordinary) | set(toxic))
-        data = np.frombuffer(b"".join(words), np.uint8)
-        runs, lengths = letter_runs(data, np.fromiter(map(len, words), np.int64, len(words)))
-        counts = [np.repeat(np.fromiter((c[w] for w in words), np.int64, len(words)), lengths) for c in (ordinary, toxic)]
-        self.runs, *counts = sum_by_key(runs, *counts)
+    """How much likelier words are in toxic than in ordinary texts, as a sum of logarithms.
+
+    A word counts once for each different word that it follows, so copies of a text add nothing.
+    """
+
+    def __init__(self, every: Spellings, ordinary: np.ndarray, toxic: np.ndarray):
+        uses = []
+        for words, pairs in (ordinary, toxic):
+            followers = words[np.unique(pairs, return_index=True)[1]]
+            uses.append(np.bincount(np.searchsorted(every.words, followers), minlength=len(every.words)))
+        counted, starts = [], np.append(0, np.cumsum(every.lengths))
+        for first in range(0, max(1, len(every.words)), WORDS_AT_ONCE):
+            own = slice(first, first + WORDS_AT_ONCE)
+            runs, lengths = letter_runs(every.data[starts[first]:starts[first:][:WORDS_AT_ONCE + 1][-1]], every.lengths[own])
+            counted.append(sum_by_key(runs, *(np.repeat(n[own], lengths) for n in uses)))
+        self.runs, *counts = sum_by_key(*map(np.concatenate, zip(*counted)))
         contexts = self.runs >> np.uint64(8)
         lower = shared_backoff(self.runs, counts[0] + counts[1])
         self.contexts = np.unique(contexts)
@@ -152,17 +174,19 @@ class ToxicPhrases:
     """
 
     def __init__(self, ordinary: np.ndarray, toxic: np.ndarray):
-        words, pairs = np.concatenate((ordinary, toxic), axis=1)
-        is_toxic = np.arange(len(words)) >= ordinary.shape[1]
-        share = (toxic.shape[1] + 1) / (len(words) + 2)
-
-        def odds(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            kinds, first, which = np.unique(keys, return_index=True, return_inverse=True)
-            clean, bad = (np.bincount(which[own], minlength=len(kinds)) for own in (~is_toxic, is_toxic))
-            return kinds, (bad / share + PRIOR_USES * known[first]) / (clean / (1 - share) + PRIOR_USES), which
-
-        self.words, alone, which = odds(words, np.ones(len(words)))
-        self.pairs, after, _ = odds(pairs, alone[which])
+        uses, is_toxic = np.concatenate((ordinary, toxic), axis=1), np.arange(ordinary.shape[1] + toxic.shape[1]) >= ordinary.shape[1]
+        share = (toxic.shape[1] + 1) / (len(is_toxic) + 2)
+
+        def odds(keys: np.ndarray, known) -> tuple[np.ndarray, np.ndarray]:
+            order = np.argsort(keys)
+            kinds = keys[order]
+            heads = np.flatnonzero(np.append(True, kinds[1:] != kinds[:-1])) if len(kinds) else order
+            bad = np.add.reduceat(is_toxic[order], heads, dtype=np.int32)
+            clean, known = np.diff(np.append(heads, len(keys))) - bad, known(order[heads])
+            return kinds[heads], (bad / share + PRIOR_USES * known) / (clean / (1 - share) + PRIOR_USES)
+
+        self.words, alone = odds(uses[0], lambda use: 1)
+        self.pairs, after = odds(uses[1], lambda use: alone[np.searchsorted(self.words, uses[0, use])])
         self.alone, self.after = np.append(np.log(alone), 0).astype(np.float32), np.log(after).astype(np.float32)
 
     def compare(self, words: np.ndarray, heads: np.ndarray) -> np.ndarray:
@@ -193,8 +217,8 @@ class ToxicityModel:
         self._learn(texts.text, toxic)
 
     def _learn(self, texts: pd.Series, toxic: np.ndarray) -> None:
-        self.words = ToxicWords(*(count_uses(texts[own]) for own in (~toxic, toxic)))
-        self.phrases = ToxicPhrases(*(word_uses(texts[own]) for own in (~toxic, toxic)))
+        uses = [word_uses(texts[own]) for own in (~toxic, toxic)]
+        self.words, self.phrases = ToxicWords(spellings(texts), *uses), ToxicPhrases(*uses)
 
     def measure(self, part: TextSlice) -> np.ndarray:
         """For each text, the toxic over the ordinary log-likelihood per word, and that of its second

@@ -31,6 +31,11 @@ FREQUENT, MOST_FREQUENT = 32, 1_000_000
 SOUGHT = 1.5
 #: Sizes of similar sets lie in the same or in neighbouring bands, each 1.3 times the last.
 BAND = 1.3
+#: Within a key, sets are compared with those of sizes they can be similar to; sizes of one step are 2 % apart.
+SIZE_STEP = 1.02
+ANY_SIZE = 2 ** 31 - 1
+#: Sets of other groups that each set is compared with at a time, while groups still grow.
+TRIED = 8
 CLASS_SHINGLES = 4
 #: Comparisons with one set that a task makes.
 COMPARED = 2_000
@@ -47,17 +52,21 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(every[a:b - size + 1]) if b - a >= size else shingles(words[a:b], b - a) + np.uint64(b - a) if b > a else every[:0]
 
 
-def prefix(tokens: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, bool]:
+def prefix(tokens: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
     """Keys of a set, of which it shares one with every set as similar as ``percent``; whether
-    they are in the first part, which is enough for sets that are no smaller; and whether all
-    are single shingles."""
+    they are in the first part, which is enough for sets that are no smaller; and how many are
+    single shingles, which come first.
+
+    All rare shingles are among them wherever there are pairs, too.  So sets that meet in pairs
+    only share no rare ones.
+    """
     n = len(tokens)
     missed, fewer = n - -(-n * percent // 100), n - -(-2 * n * percent // (100 + percent))
     if n * 100 // percent == n:  # only an equal set is similar
-        return tokens[:0], common[:0], True
+        return tokens[:0], common[:0], 0
     rare = tokens[~common]
     if len(rare) > missed:
-        return rare[:missed + 1], np.arange(missed + 1) <= fewer, True
+        return rare[:missed + 1], np.arange(missed + 1) <= fewer, missed + 1
     keys, first, rest, band = [rare], [np.arange(len(rare)) <= fewer], tokens[common], int(log(n) / log(BAND))
     for scheme in (band, band + 1):
         classes = rest % np.uint64(max(1, int(BAND ** scheme) // CLASS_SHINGLES))
@@ -73,7 +82,7 @@ def prefix(tokens: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.nda
             keys.append(mix(ranked[same] * np.uint64(3) + mix(ranked[same + step] + np.uint64(scheme))))
             first.append(same + step < early)
             step += 1
-    return np.concatenate(keys), np.concatenate(first), False
+    return np.concatenate(keys), np.concatenate(first), len(rare)
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -107,8 +116,10 @@ def _frequent(docs: DataFrame, size: int, percent: int) -> np.ndarray:
 
 
 def _keys(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """``(key, owner, n, first, place)``: the prefix keys of every document's set, and whether they
-    are in its first part.  ``place`` is a key's rank in a set that has single shingles only, else null."""
+    """``(key, owner, n, first, place, reach)``: the prefix keys of every document's set, and whether
+    they are in its first part.  ``place`` is a key's rank in a set that has single shingles only,
+    else null.  ``reach`` is the size of the largest set that the key can show to be similar: those
+    that share a pair, but no rare shingle, have no more in common than the frequent ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(0, len(batch), 1000):
@@ -118,12 +129,16 @@ def _keys(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> Dat
                 common = np.split(frequent[at] == every if len(frequent) else np.zeros(len(every), bool), np.cumsum([len(s) for s in sets])[:-1])
                 found = [prefix(*both, percent) for both in zip(sets, common)]
                 count = [len(keys) for keys, *_ in found]
-                place = np.concatenate([np.arange(1, n + 1) if single else np.zeros(n, int) for n, (*_, single) in zip(count, found)])
+                place = np.concatenate([np.arange(1, n + 1) if single == n else np.zeros(n, int) for n, (*_, single) in zip(count, found)])
+                reach = np.concatenate([np.where(np.arange(n) < single, ANY_SIZE, (100 + percent) * np.count_nonzero(of) // percent - len(of))
+                                        for n, (*_, single), of in zip(count, found, common)])
                 owner, n = (np.repeat(np.array(list(map(of, sets)), np.int64), count) for of in (_set_key, len))
-                yield pa.RecordBatch.from_arrays([_signed(np.concatenate([keys for keys, *_ in found])), pa.array(owner), pa.array(n.astype(np.int32)),
-                                                  pa.array(np.concatenate([first for _, first, _ in found])), pa.array(place.astype(np.int32), mask=place == 0)], ["key", "owner", "n", "first", "place"])
+                yield pa.RecordBatch.from_arrays([
+                    _signed(np.concatenate([keys for keys, *_ in found])), pa.array(owner), pa.array(n.astype(np.int32)),
+                    pa.array(np.concatenate([first for _, first, _ in found])), pa.array(place.astype(np.int32), mask=place == 0),
+                    pa.array(reach.astype(np.int32))], ["key", "owner", "n", "first", "place", "reach"])
 
-    return docs.select("text").mapInArrow(run, "key long, owner long, n int, first boolean, place int")
+    return docs.select("text").mapInArrow(run, "key long, owner long, n int, first boolean, place int, reach int")
 
 
 def _similar(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -161,12 +176,21 @@ def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def _near_size(a: Column, b: Column, percent: int) -> Column:
-    return F.greatest(a["n"], b["n"]) * percent <= F.least(a["n"], b["n"]) * 100
+    """Whether two sets have sizes that a key of theirs can show to be similar."""
+    return (F.greatest(a["n"], b["n"]) * percent <= F.least(a["n"], b["n"]) * 100) & (a["n"] <= b["reach"]) & (b["n"] <= a["reach"])
+
+
+def _smaller(a: Column, b: Column) -> Column:
+    return (a["n"] < b["n"]) | (a["n"] == b["n"]) & (a["owner"] < b["owner"])
 
 
 def _early(a: Column, b: Column) -> Column:
     """Whether a key of two sets ``(owner, n, first)`` is in the first part of the smaller one."""
-    return F.when((a["n"] < b["n"]) | (a["n"] == b["n"]) & (a["owner"] < b["owner"]), a["first"]).otherwise(b["first"])
+    return F.when(_smaller(a, b), a["first"]).otherwise(b["first"])
+
+
+def _size_step(n: Column) -> Column:
+    return F.floor(F.log(n) / log(SIZE_STEP)).cast("int")
 
 
 def _close_pairs(met: DataFrame, percent: int) -> DataFrame:
@@ -189,11 +213,11 @@ def _close_pairs(met: DataFrame, percent: int) -> DataFrame:
 def _links_by_groups(spark: SparkSession, sets: DataFrame, links: DataFrame, met: DataFrame, percent: int) -> DataFrame:
     """Adds links that connect all similar sets among those that share keys in ``met (key, own)``.
 
-    First each set is compared with one other only, the chosen one of most of its keys, and
-    linked sets form groups; this repeats until it links few more, or few pairs of different
-    groups share keys.  Then those pairs are compared.
+    First each set is compared with a few others only, which its keys choose, and linked sets form
+    groups; this repeats until few pairs of different groups share keys, or hardly fewer than
+    before.  Then those pairs are compared.
     """
-    turn, rows, a, b = 0, met.count(), F.col("own"), F.col("other")
+    turn, rows, before, a, b = 0, met.count(), float("inf"), F.col("own"), F.col("other")
     while True:
         turn += 1
         groups = connected_components(spark, links)
@@ -201,17 +225,22 @@ def _links_by_groups(spark: SparkSession, sets: DataFrame, links: DataFrame, met
         sizes = grouped.groupBy("key", "group").count().groupBy("key").agg(((F.sum("count") * F.sum("count") - F.sum(F.col("count") ** 2)) / 2).alias("open"))
         grouped = _stored(spark, grouped.join(sizes.where("open > 0"), "key"), "open_keys")
         left = grouped.groupBy("key").agg(F.first("open").alias("open")).agg(F.sum("open")).first()[0] or 0
-        if left <= rows or turn > 1 and found.count() * 50 <= sets.count():
+        if left <= rows or left > 0.9 * before:
             break
-        chosen = grouped.groupBy("key").agg(F.min(F.struct(F.xxhash64("group", F.lit(turn)).alias("draw"), F.col("own").alias("other"),
+        before = left
+        chosen = grouped.groupBy("key").agg(F.min(F.struct(F.xxhash64("group", "key", F.lit(turn)).alias("draw"), F.col("own").alias("other"),
                                                            F.col("group").alias("other_group"))).alias("c")).select("key", "c.other", "c.other_group")
         pairs = (grouped.join(chosen, "key").where((F.col("group") != F.col("other_group")) & _near_size(a, b, percent) & _early(a, b))
                  .groupBy(a["owner"].alias("v"), b["owner"].alias("u")).count())
-        pairs = pairs.groupBy("v").agg(F.max_by("u", F.struct("count", "u")).alias("u"))
-        found = _stored(spark, _similar(sets, pairs, percent), "similar_sets")
-        links = links.union(found)
-    other = grouped.select("key", F.col("own").alias("other"), F.col("group").alias("other_group"))
-    pairs = (grouped.join(other, "key").where((a["owner"] < b["owner"]) & (F.col("group") != F.col("other_group")) & _near_size(a, b, percent) & _early(a, b))
+        tried = F.slice(F.sort_array(F.collect_list(F.struct("count", F.xxhash64("u", "v"), "u")), False), 1, TRIED)
+        pairs = pairs.groupBy("v").agg(tried.alias("tried")).select("v", F.explode("tried.u").alias("u"))
+        links = links.union(_stored(spark, _similar(sets, pairs, percent), "similar_sets"))
+    # The smaller set looks for the larger ones by the steps of size that it can be similar to.
+    largest = F.least(a["reach"], F.floor(a["n"] * 100 / percent))
+    # Between sets of single shingles any key counts: where they share rarer ones, too, those were judged without this one.
+    small = grouped.where((a["first"] | a["place"].isNotNull()) & (largest >= a["n"])).withColumn("size", F.explode(F.sequence(_size_step(a["n"]), _size_step(largest))))
+    large = grouped.select("key", F.col("own").alias("other"), F.col("group").alias("other_group"), _size_step(a["n"]).alias("size"))
+    pairs = (small.join(large, ["key", "size"]).where((F.col("group") != F.col("other_group")) & _smaller(a, b) & _near_size(a, b, percent))
              .select(a["owner"].alias("u"), b["owner"].alias("v")).distinct())
     return links.union(_stored(spark, _similar(sets, pairs, percent), "similar_sets"))
 
@@ -244,7 +273,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, shingle_words: int =
     repeated = keys.groupBy("key").agg(F.count("*").alias("times")).where("times > 1")
     # A key that very many sets have is stored in several rows.
     part = F.expr("pmod(xxhash64(owner), ceil(times / 1000))").alias("part")
-    met = (keys.join(repeated, "key").groupBy("key", "times", part).agg(F.collect_set(F.struct("owner", "n", "first", "place")).alias("members"))
+    met = (keys.join(repeated, "key").groupBy("key", "times", part).agg(F.collect_set(F.struct("owner", "n", "first", "place", "reach")).alias("members"))
            .where((F.size("members") > 1) | (F.col("times") > FREQUENT)).drop("part"))
     met = _stored(spark, met, "shared_keys")
     few, many = met.where(F.col("times") <= FREQUENT), met.where(F.col("times") > FREQUENT).select("key", F.explode("members").alias("own"))

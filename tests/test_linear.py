@@ -55,3 +55,20 @@ def test_minimum_norm_on_duplicated_feature(spark):
 def test_predictions_use_the_stored_model(spark, base):
     scored = linear_models.score_linear_models(spark, base).toPandas()
     assert len(scored) > 0 and scored.prediction.notna().all()
+
+
+def test_moments_read_the_rows_once_and_join_what_tasks_found(spark):
+    rng = np.random.default_rng(5)
+    values = rng.normal(1e4, 3.0, (600, 3))
+    plants = rng.integers(0, 3, 600)
+    df = spark.createDataFrame([(int(p), *map(float, v)) for p, v in zip(plants, values)] + [(None, 1.0, 2.0, 3.0)],
+                               "plant_id long, a double, b double, label double").repartition(7)
+    found = linear.centered_moments(df, ["a", "b"])
+    assert len(found._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("|").split("LogicalRDD")) == 2
+    got = {r.plant_id: r for r in found.collect()}
+    assert sorted(got) == [0, 1, 2]
+    for plant, r in got.items():
+        own = values[plants == plant]
+        assert r.n == len(own)
+        np.testing.assert_allclose(r.means, own.mean(0), rtol=1e-12)
+        np.testing.assert_allclose(r.gram, (np.cov(own.T) * (len(own) - 1))[np.triu_indices(3)], rtol=1e-8)

@@ -1,7 +1,9 @@
 """Profiling jobs against their DuckDB reference SQL."""
 
+import numpy as np
 import pytest
 
+from plantlens.operators.profile import pairwise_correlations
 from plantlens.plans import ingestion, profiling
 from plantlens.plans import profiling_sql as sql
 from tests.compare import assert_matches
@@ -22,3 +24,15 @@ from tests.compare import assert_matches
 ])
 def test_job_matches_reference(spark, duck, base, module, job, query, keys):
     assert_matches(getattr(module, job)(spark, base), duck, query, keys, rel=1e-9, abs_tol=1e-8)
+
+
+def test_correlations_of_all_pairs_come_from_one_matrix(spark):
+    rng = np.random.default_rng(3)
+    a, b = rng.normal(5.0, 1.0, (2, 200))
+    df = spark.createDataFrame([(1, float(x), float(x + y), 0.1) for x, y in zip(a, b)],
+                               "plant_id long, a double, b double, same double").repartition(3)
+    found = pairwise_correlations(df, ["a", "b", "same"])
+    got = {(r.var_a, r.var_b): (r["corr"], r.n) for r in found.collect()}
+    assert len(got) == 6 and got["a", "same"] == got["same", "b"] == (None, 200)
+    assert got["a", "b"] == got["b", "a"] == (pytest.approx(np.corrcoef(a, a + b)[0, 1], rel=1e-12), 200)
+    assert "regr_s" not in found._jdf.queryExecution().optimizedPlan().toString()

@@ -106,3 +106,8 @@ def test_latest_forecasts_match_plain_fits(spark, duck, base):
                 assert pd.Timestamp(row.origin_date) == g.obs_date.max()
                 expected += 1
     assert expected == len(got) > 100
+
+
+def test_forecasts_store_no_unrolled_days(spark, tiny_base, monkeypatch):
+    monkeypatch.setattr(targets, "write_table", lambda *_: pytest.fail("a table was stored"))
+    targets.latest_forecasts(spark, tiny_base).collect()
